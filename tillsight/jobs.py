@@ -17,8 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import id_to_date
-from tillsight.operators import access, kpis, periods, requests
-from tillsight.sources.tables import Tables
+from tillsight.operators import (
+    access,
+    changes,
+    delivery,
+    hours,
+    kpis,
+    periods,
+    products,
+    quality,
+    rates,
+    registers,
+    requests,
+)
+from tillsight.plans import store as stored
+from tillsight.plans.groups import anchored_groups, report_groups
+from tillsight.session import fresh_dir, work_dir
+from tillsight.sources import validate
+from tillsight.sources.tables import Tables, table_path
+from tillsight.streaming.refresh import refresh_kpis, REPORT_SCHEMA
 
 
 # ---------------------------------------------------------------- parameters
@@ -156,3 +173,259 @@ def daily_kpi_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
 
 def kpi_scorecard_labels(spark: SparkSession, root: str, anchors=None) -> DataFrame:
     return kpis.scorecard_labels(daily_kpi_report(spark, root, anchors))
+
+
+# ---------------------------------------------------------------- upsell rates
+
+
+def attach_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rates.attach_rates(t.daily_metrics, t.upsell_metrics)
+
+
+def rate_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rates.rate_coverage(rates.attach_rates(t.daily_metrics, t.upsell_metrics))
+
+
+def upsell_rate_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    t = Tables(spark, root)
+    return rates.upsell_rate_report(
+        t.daily_metrics, t.upsell_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors)
+    )
+
+
+def store_range_summary(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    t = Tables(spark, root)
+    start, end = _span(spark, root, start, end)
+    return rates.store_range_summary(t.daily_metrics, t.upsell_metrics, t.unified_restaurant_map, start, end)
+
+
+# ---------------------------------------------------------------- delivery
+
+
+def delivery_payments(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivery_payments(Tables(spark, root).daily_payment_metrics)
+
+
+def delivery_by_channel(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    t = Tables(spark, root)
+    start, end = _span(spark, root, start, end)
+    return delivery.delivery_by_channel(t.daily_payment_metrics, t.unified_restaurant_map, start, end)
+
+
+def delivery_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    t = Tables(spark, root)
+    return delivery.delivery_report(
+        t.daily_payment_metrics, t.daily_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors)
+    )
+
+
+def delivery_cards(spark: SparkSession, root: str, anchors=None, preset: str = "today") -> DataFrame:
+    t = Tables(spark, root)
+    return delivery.delivery_cards(
+        t.daily_payment_metrics, t.daily_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors), preset
+    )
+
+
+def delivery_penetration_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return delivery.delivery_penetration_daily(t.daily_payment_metrics, t.daily_metrics)
+
+
+# ---------------------------------------------------------------- product mix
+
+
+def label_products(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return products.label_products(t.product_mix_daily, t.dim_product)
+
+
+def product_mix_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    t = Tables(spark, root)
+    start, end = _span(spark, root, start, end)
+    return products.product_mix_report(t.product_mix_daily, t.dim_product, t.unified_restaurant_map, start, end)
+
+
+def sort_product_mix(
+    spark: SparkSession, root: str, start=None, end=None, column: str = "product", ascending: bool = True
+) -> DataFrame:
+    return products.sort_product_mix(product_mix_report(spark, root, start, end), column, ascending)
+
+
+def top_products(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    return products.top_products(product_mix_report(spark, root, start, end))
+
+
+def mix_tiers(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    return products.mix_tiers(product_mix_report(spark, root, start, end))
+
+
+# ---------------------------------------------------------------- hours
+
+
+def tag_dayparts(spark: SparkSession, root: str) -> DataFrame:
+    return hours.tag_dayparts(Tables(spark, root).sales_by_hour)
+
+
+def hourly_curve_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    t = Tables(spark, root)
+    start, end = _span(spark, root, start, end)
+    return hours.hourly_curve_report(t.sales_by_hour, t.unified_restaurant_map, start, end)
+
+
+def daypart_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    t = Tables(spark, root)
+    start, end = _span(spark, root, start, end)
+    return hours.daypart_report(t.sales_by_hour, t.unified_restaurant_map, start, end)
+
+
+# ---------------------------------------------------------------- registers
+
+
+def latest_session_rows(spark: SparkSession, root: str) -> DataFrame:
+    return registers.latest_session_rows(Tables(spark, root).dim_pos_session)
+
+
+def backfill_category(spark: SparkSession, root: str) -> DataFrame:
+    return registers.backfill_category(Tables(spark, root).dim_pos_session)
+
+
+def label_registers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return registers.label_registers(t.daily_metrics_by_session, t.dim_pos_session)
+
+
+def _register_inputs(spark, root, anchors):
+    t = Tables(spark, root)
+    anchors = _anchors(spark, root, anchors)
+    sales = registers.register_sales(t.daily_metrics_by_session, t.dim_pos_session, t.unified_restaurant_map, anchors)
+    return sales, anchored_groups(t.unified_restaurant_map, anchors)
+
+
+def register_sales(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    sales, _ = _register_inputs(spark, root, anchors)
+    return sales.select("store", "anchor", "period", "register", "raw_category", "category", "gmv", "trx", "aov")
+
+
+def leading_register_rows(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    sales, _ = _register_inputs(spark, root, anchors)
+    return registers.leading_register_rows(sales)
+
+
+def register_table_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    sales, _ = _register_inputs(spark, root, anchors)
+    return registers.register_table_report(sales)
+
+
+def register_category_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    sales, targets = _register_inputs(spark, root, anchors)
+    return registers.register_category_report(sales, targets)
+
+
+def register_axis(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    sales, targets = _register_inputs(spark, root, anchors)
+    return registers.register_axis(sales, targets)
+
+
+def register_matrix_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    sales, targets = _register_inputs(spark, root, anchors)
+    return registers.register_matrix_report(sales, targets)
+
+
+def register_series(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    return registers.register_series(register_matrix_report(spark, root, anchors))
+
+
+def register_summary_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    sales, targets = _register_inputs(spark, root, anchors)
+    return registers.register_summary_report(sales, targets)
+
+
+# ---------------------------------------------------------------- section counts
+
+
+def report_counts(spark: SparkSession, root: str, start=None, end=None, anchor=None) -> DataFrame:
+    """Real rows per report section and store: products and dayparts over
+    ``start``-``end``, registers and categories on ``anchor``."""
+    t = Tables(spark, root)
+    start, end = _span(spark, root, start, end)
+    anchor = anchor or sales_span(spark, root)[1]
+    stores = t.unified_restaurant_map
+    mix = products.product_mix_report(t.product_mix_daily, t.dim_product, stores, start, end)
+    parts = hours.daypart_report(t.sales_by_hour, stores, start, end)
+    sales = registers.register_sales(t.daily_metrics_by_session, t.dim_pos_session, stores, [anchor])
+    table = registers.register_table_report(sales)
+    cats = registers.register_category_report(sales, anchored_groups(stores, [anchor]))
+
+    def count(df, name, real):
+        return df.where(real).groupBy("store").agg(F.count(F.lit(1)).alias(name))
+
+    out = report_groups(stores)
+    for df, name, real in (
+        (mix, "products", ~F.col("is_total")),
+        (parts, "dayparts", ~F.col("is_total")),
+        (table, "registers", F.lit(True)),
+        (cats, "categories", ~F.col("is_total")),
+    ):
+        out = out.join(count(df, name, real), "store", "left")
+    return out.select(
+        "store", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("products", "dayparts", "registers", "categories")]
+    )
+
+
+# ---------------------------------------------------------------- data checks
+
+
+def reconcile_sales_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.reconcile_sales_facts(t.daily_metrics, t.sales_by_hour, t.daily_metrics_by_session)
+
+
+def orphan_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.orphan_dimension_keys(t.product_mix_daily, t.dim_product, t.daily_metrics_by_session, t.dim_pos_session)
+
+
+def load_and_validate_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validated copies of every table under ``out`` (default: a new folder under
+    the shared checkpoint folder); returns the counts per table and reason."""
+    return validate.load_and_validate(spark, root, out or fresh_dir(spark, "validated"))
+
+
+# ---------------------------------------------------------------- change feed
+
+
+def upsert_daily_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the change feed into the snapshot and write the merged table to
+    ``out`` (default: a folder under the shared checkpoint folder keyed by the
+    input). Applying the same changes again gives the same table."""
+    t = Tables(spark, root)
+    out = out or work_dir(spark, "merged_daily_metrics", root)
+    changes.merge_changes(t.daily_metrics, t.daily_metrics_changes).write.mode("overwrite").parquet(out)
+    return spark.read.schema(t.daily_metrics.schema).parquet(out)
+
+
+def restated_days(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return changes.restated_days(t.daily_metrics, t.daily_metrics_changes)
+
+
+def materialize_daily_kpis(spark: SparkSession, root: str, anchors=None, out: str | None = None) -> DataFrame:
+    """Store the daily KPI report partitioned by anchor under ``out`` and return
+    the folder's whole contents, read back."""
+    out = out or work_dir(spark, "daily_kpis", root)
+    stored.write_by_anchor(daily_kpi_report(spark, root, anchors), out)
+    return stored.read_by_anchor(spark, out, spark.createDataFrame([], REPORT_SCHEMA).schema)
+
+
+def refresh_kpis_stream(spark: SparkSession, root: str, anchors=None, state: str | None = None) -> DataFrame:
+    """Run the change-feed stream to the end of the available changes and return
+    the stored reports of the watched anchors."""
+    t = Tables(spark, root)
+    anchors = _anchors(spark, root, anchors)
+    state = state or work_dir(spark, "kpi_refresh", root, ",".join(a.isoformat() for a in anchors))
+    refresher, _ = refresh_kpis(
+        spark, table_path(root, "daily_metrics_changes"), t.daily_metrics, t.unified_restaurant_map, anchors, state
+    )
+    return refresher.result()
