@@ -24,6 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.sql import ANCHORS, PERIODS, SPAN
 from tillsight.functions.dates import date_to_id, id_to_date, month_start, py_date_id, week_start
 
 PAIRS = ("today", "yesterday", "week", "month")
@@ -150,3 +151,23 @@ def business_calendar(daily: DataFrame) -> DataFrame:
         month_start(F.col("day")).alias("month_start"),
         F.last_day("day").alias("month_end"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the period jobs return with their default anchors.
+
+
+BUSINESS_CALENDAR_SQL = f"""
+WITH {SPAN},
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT day, CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_id, CAST(isodow(day) AS INTEGER) AS weekday,
+       CAST(date_trunc('week', day) AS DATE) AS week_start, CAST(date_trunc('week', day) AS DATE) + 6 AS week_end,
+       CAST(date_trunc('month', day) AS DATE) AS month_start, last_day(day) AS month_end
+FROM days
+"""
+
+ASSIGN_PERIODS_SQL = f"""
+WITH {ANCHORS}, {PERIODS}
+SELECT p.anchor, p.pair, p.side, f.date_id, f.unified_team_sk, f.gmv, f.trx
+FROM periods p JOIN daily_metrics f ON f.date_id BETWEEN p.ps_id AND p.pe_id
+"""
