@@ -66,3 +66,17 @@ def percent_over_floor_one(num, den, places: int = 1) -> Column:
 def trend(current, previous) -> Column:
     """``up`` when current >= previous (ties are up), else ``down``."""
     return F.when(_col(current) >= _col(previous), F.lit("up")).otherwise(F.lit("down"))
+
+
+def integer_half_even(num: str, den: str) -> Column:
+    """Exact ``num / den`` rounded half to even, for integral columns ``num >= 0``
+    and ``den > 0`` (names of DECIMAL(38,0) or integer columns).
+
+    Decimal division keeps only a few places at this width, which can move a
+    value that sits just below a rounding tie onto it; integer division with
+    the remainder decides ties exactly.
+    """
+    q = F.expr(f"`{num}` div `{den}`")
+    r = F.col(num) - q * F.col(den)
+    bump = (r * 2 > F.col(den)) | ((r * 2 == F.col(den)) & (q % 2 == 1))
+    return q + F.when(bump, F.lit(1)).otherwise(F.lit(0))
