@@ -63,3 +63,33 @@ def restated_days(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce(F.col("versions"), F.lit(0)).cast("long").alias("versions"),
         F.col("updated_at").alias("last_update"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the change-feed jobs return.
+
+_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ["updated_at", "src", "gmv", "trx"] + [c for c in COLUMNS if c not in KEY + _PRIORITY]
+)
+
+CURRENT_CTE = f"""stacked AS (
+  SELECT *, 0 AS src FROM daily_metrics UNION ALL SELECT *, 1 FROM daily_metrics_changes
+),
+current AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY date_id, unified_team_sk ORDER BY {_ORDER}) AS rn FROM stacked
+  ) s WHERE rn = 1
+)"""
+
+UPSERT_DAILY_METRICS_SQL = f"WITH {CURRENT_CTE} SELECT {', '.join(COLUMNS)} FROM current"
+
+RESTATED_DAYS_SQL = f"""
+WITH {CURRENT_CTE},
+versions AS (SELECT date_id, unified_team_sk, count(*) AS versions FROM (SELECT DISTINCT * FROM daily_metrics_changes) d GROUP BY ALL)
+SELECT c.date_id, c.unified_team_sk, o.date_id IS NULL AS is_new, o.gmv AS old_gmv, c.gmv AS new_gmv,
+       o.trx AS old_trx, c.trx AS new_trx, coalesce(v.versions, 0) AS versions, c.updated_at AS last_update
+FROM current c
+LEFT JOIN daily_metrics o ON o.date_id = c.date_id AND o.unified_team_sk = c.unified_team_sk
+LEFT JOIN versions v ON v.date_id = c.date_id AND v.unified_team_sk = c.unified_team_sk
+WHERE o.date_id IS NULL OR (c.src = 1 AND (c.gmv IS DISTINCT FROM o.gmv OR c.trx IS DISTINCT FROM o.trx))
+"""

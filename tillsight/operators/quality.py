@@ -96,3 +96,46 @@ def orphan_dimension_keys(
             *cols,
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the data-check jobs return.
+
+RECONCILE_SALES_FACTS_SQL = """
+WITH d AS (SELECT date_id, unified_team_sk, CAST(coalesce(sum(gmv), 0) AS DECIMAL(20,2)) AS g, CAST(coalesce(sum(trx), 0) AS BIGINT) AS t
+           FROM daily_metrics GROUP BY ALL),
+h AS (SELECT date_id, unified_team_sk, CAST(coalesce(sum(total_ventas_usd), 0) AS DECIMAL(20,2)) AS g,
+             CAST(coalesce(sum(total_ordenes), 0) AS BIGINT) AS t FROM sales_by_hour GROUP BY ALL),
+s AS (SELECT date_id, unified_team_sk, CAST(coalesce(sum(gmv), 0) AS DECIMAL(20,2)) AS g, CAST(coalesce(sum(trx), 0) AS BIGINT) AS t
+      FROM daily_metrics_by_session GROUP BY ALL),
+k AS (SELECT date_id, unified_team_sk FROM d UNION SELECT date_id, unified_team_sk FROM h
+      UNION SELECT date_id, unified_team_sk FROM s),
+j AS (
+  SELECT k.date_id, k.unified_team_sk,
+         coalesce(d.g, 0) AS daily_gmv, coalesce(h.g, 0) AS hourly_gmv, coalesce(s.g, 0) AS session_gmv,
+         coalesce(d.t, 0) AS daily_trx, coalesce(h.t, 0) AS hourly_trx, coalesce(s.t, 0) AS session_trx
+  FROM k
+  LEFT JOIN d ON d.date_id IS NOT DISTINCT FROM k.date_id AND d.unified_team_sk IS NOT DISTINCT FROM k.unified_team_sk
+  LEFT JOIN h ON h.date_id IS NOT DISTINCT FROM k.date_id AND h.unified_team_sk IS NOT DISTINCT FROM k.unified_team_sk
+  LEFT JOIN s ON s.date_id IS NOT DISTINCT FROM k.date_id AND s.unified_team_sk IS NOT DISTINCT FROM k.unified_team_sk
+)
+SELECT date_id, unified_team_sk, CAST(daily_gmv AS DECIMAL(20,2)) AS daily_gmv, CAST(hourly_gmv AS DECIMAL(20,2)) AS hourly_gmv,
+       CAST(session_gmv AS DECIMAL(20,2)) AS session_gmv, daily_trx, hourly_trx, session_trx,
+       CAST(greatest(daily_gmv, hourly_gmv, session_gmv) - least(daily_gmv, hourly_gmv, session_gmv) AS DECIMAL(20,2)) AS gap
+FROM j
+WHERE NOT (daily_gmv = hourly_gmv AND hourly_gmv = session_gmv AND daily_trx = hourly_trx AND hourly_trx = session_trx)
+"""
+
+ORPHAN_DIMENSION_KEYS_SQL = """
+SELECT 'product' AS kind, m.product_sk_n AS key, count(*) AS rows, CAST(sum(m.total_price_subtotal_usd) AS DECIMAL(20,2)) AS amount,
+       min(m.date_id) AS first_date, max(m.date_id) AS last_date
+FROM product_mix_daily m
+WHERE m.product_sk_n IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_sk_n = m.product_sk_n)
+GROUP BY m.product_sk_n
+UNION ALL
+SELECT 'session', s.unified_team_sk || '|' || s.session_sk_n, count(*), CAST(sum(s.gmv) AS DECIMAL(20,2)), min(s.date_id), max(s.date_id)
+FROM daily_metrics_by_session s
+WHERE s.unified_team_sk IS NOT NULL AND s.session_sk_n IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_pos_session d WHERE d.unified_team_sk = s.unified_team_sk AND d.session_sk_n = s.session_sk_n)
+GROUP BY s.unified_team_sk, s.session_sk_n
+"""
