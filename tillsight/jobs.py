@@ -429,3 +429,45 @@ def refresh_kpis_stream(spark: SparkSession, root: str, anchors=None, state: str
         spark, table_path(root, "daily_metrics_changes"), t.daily_metrics, t.unified_restaurant_map, anchors, state
     )
     return refresher.result()
+
+
+# ---------------------------------------------------------------- documents
+
+
+def report_documents(spark: SparkSession, root: str, anchors=None, out: str | None = None) -> DataFrame:
+    """Daily-report JSON documents for every store and ``all`` per anchor, written
+    under ``out`` (default: a folder under the shared checkpoint folder keyed by
+    the input) partitioned by anchor."""
+    from tillsight.plans import documents
+
+    t = Tables(spark, root)
+    docs = documents.report_documents(
+        t.daily_metrics, t.upsell_metrics, t.daily_payment_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors)
+    )
+    out = out or work_dir(spark, "report_documents", root)
+    documents.write_documents(docs, out, "anchor")
+    written = spark.read.schema("value string, anchor date").text(out)
+    return written.select(
+        F.get_json_object("value", "$.store").alias("store"), "anchor", F.col("value").alias("document")
+    )
+
+
+def answer_report_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Answer every logged request with one JSON document, written under ``out``
+    partitioned by endpoint; returns ``(request_id, endpoint, status, document)``."""
+    from tillsight.plans import documents
+
+    t = Tables(spark, root)
+    req = t.report_requests
+    answers = documents.answer_requests(
+        t, access.resolve_scope(req, t.users), requests.parse_report_ranges(req), req
+    )
+    out = out or work_dir(spark, "answered_requests", root)
+    documents.write_documents(answers, out, "endpoint")
+    written = spark.read.schema("value string, endpoint string").text(out)
+    return written.select(
+        F.get_json_object("value", "$.request.request_id").cast("long").alias("request_id"),
+        "endpoint",
+        F.get_json_object("value", "$.request.status").alias("status"),
+        F.col("value").alias("document"),
+    )

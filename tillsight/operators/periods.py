@@ -110,6 +110,48 @@ def rollup_to_grains(rows: DataFrame, keys: list[str], aggs: list[Column]) -> Da
     return rows.select("*", grain_keys(F.col("day"))).groupBy(*keys, "grain", "start").agg(*aggs)
 
 
+def range_blocks(start, end) -> Column:
+    """Calendar blocks exactly covering ``[start, end]``: whole months inside the
+    range, plus the leftover days at either end; empty for a reversed range.
+
+    Each element has ``grain`` (``month`` or ``day``) and ``start``. A range
+    of any length maps to at most about 60 day blocks plus its months, so
+    arbitrary per-request ranges are summed with an equi-join against
+    day and month rollups instead of a range join.
+    """
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    no_days = F.array().cast("array<date>")
+    first_full = F.when(F.dayofmonth(s) == 1, s).otherwise(F.trunc(F.add_months(s, 1), "month"))
+    last_full = F.when(e == F.last_day(e), F.trunc(e, "month")).otherwise(F.trunc(F.add_months(e, -1), "month"))
+    has_months = first_full <= last_full
+    months = F.when(has_months, F.sequence(first_full, last_full, F.expr("INTERVAL 1 MONTH"))).otherwise(no_days)
+    head = F.when(
+        has_months,
+        F.when(s < first_full, F.sequence(s, F.date_sub(first_full, 1))).otherwise(no_days),
+    ).otherwise(F.sequence(s, e))
+    tail = F.when(
+        has_months & (e > F.last_day(last_full)), F.sequence(F.date_add(F.last_day(last_full), 1), e)
+    ).otherwise(no_days)
+    blocks = F.concat(
+        F.transform(months, lambda m: F.struct(F.lit("month").alias("grain"), m.alias("start"))),
+        F.transform(F.concat(head, tail), lambda d: F.struct(F.lit("day").alias("grain"), d.alias("start"))),
+    )
+    return F.when(s <= e, blocks).otherwise(F.array().cast("array<struct<grain:string,start:date>>"))
+
+
+def rollup_to_blocks(rows: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+    """Aggregate dated rows (``day`` column) to ``(*keys, grain, start)`` for days
+    and months, the blocks :func:`range_blocks` uses."""
+    blocks = F.inline(
+        F.array(
+            F.struct(F.lit("day").alias("grain"), F.col("day").alias("start")),
+            F.struct(F.lit("month").alias("grain"), month_start(F.col("day")).alias("start")),
+        )
+    )
+    return rows.select("*", blocks).groupBy(*keys, "grain", "start").agg(*aggs)
+
+
 def assign_periods(daily: DataFrame, anchors: Iterable[dt.date]) -> DataFrame:
     """Every daily_metrics row in each compared period (of each anchor) that contains it.
 
