@@ -41,8 +41,29 @@ from tillsight.streaming.refresh import refresh_kpis, REPORT_SCHEMA
 # ---------------------------------------------------------------- parameters
 
 
+_SPANS: dict[tuple[str, str, int], tuple[dt.date, dt.date]] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def sales_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
-    """First and last real business day of daily_metrics (one tiny aggregate)."""
+    """First and last real business day of daily_metrics.
+
+    One tiny aggregate, remembered per session and table version (the
+    table's modification time), so a run of several jobs scans it once.
+    """
+    key = (spark.sparkContext.applicationId, root, _modified(spark, table_path(root, "daily_metrics")))
+    if key not in _SPANS:
+        _SPANS[key] = _compute_span(spark, root)
+    return _SPANS[key]
+
+
+def _compute_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
     row = (
         Tables(spark, root)
         .daily_metrics.select(id_to_date("date_id").alias("d"))
@@ -297,10 +318,18 @@ def label_registers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _register_inputs(spark, root, anchors):
+    """Register rows of every group, anchor and period, checkpointed.
+
+    The register sections read these rows several times with different
+    period filters; without a materialized copy each filter would be pushed
+    into its own recomputation of the whole pipeline. The rows are already
+    aggregated (groups x anchors x periods x registers), so the checkpoint
+    in the shared folder is small and also cuts the lineage.
+    """
     t = Tables(spark, root)
     anchors = _anchors(spark, root, anchors)
     sales = registers.register_sales(t.daily_metrics_by_session, t.dim_pos_session, t.unified_restaurant_map, anchors)
-    return sales, anchored_groups(t.unified_restaurant_map, anchors)
+    return sales.checkpoint(), anchored_groups(t.unified_restaurant_map, anchors)
 
 
 def register_sales(spark: SparkSession, root: str, anchors=None) -> DataFrame:

@@ -101,13 +101,22 @@ def grain_keys(day: Column) -> Column:
     )
 
 
-def rollup_to_grains(rows: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+def rollup_to_grains(rows: DataFrame, keys: list[str], aggs: list[Column], periods: DataFrame | None = None) -> DataFrame:
     """Aggregate dated rows to ``(*keys, grain, start)`` for days, weeks and months.
 
     ``rows`` needs a ``day`` DATE column. One aggregation (one shuffle): the
     three grain copies of a row are folded by the map-side partial aggregate.
+    With ``periods`` (rows with ``grain`` and ``start``), only the period keys
+    it lists are produced: grain copies of other keys are dropped by a
+    broadcast semi-join before the aggregation, so neither the shuffle nor
+    the result carries periods no report looks up. The distinct period keys
+    are bounded by the calendar (at most one per day, week and month).
     """
-    return rows.select("*", grain_keys(F.col("day"))).groupBy(*keys, "grain", "start").agg(*aggs)
+    expanded = rows.select("*", grain_keys(F.col("day")))
+    if periods is not None:
+        wanted = periods.select("grain", "start").distinct()
+        expanded = expanded.join(F.broadcast(wanted), ["grain", "start"], "left_semi")
+    return expanded.groupBy(*keys, "grain", "start").agg(*aggs)
 
 
 def range_blocks(start, end) -> Column:
