@@ -136,18 +136,12 @@ def parse_report_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    req = t.report_requests
-    return requests.request_outcomes(
-        req, access.resolve_scope(req, t.users), requests.parse_report_ranges(req)
-    )
+    return requests.request_outcomes(requests.scoped_requests(t.report_requests, t.users))
 
 
 def principal_day_kpis(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    req = t.report_requests
-    return requests.principal_day_kpis(
-        access.resolve_scope(req, t.users), requests.parse_report_ranges(req), t.daily_metrics
-    )
+    return requests.principal_day_kpis(requests.scoped_requests(t.report_requests, t.users), t.daily_metrics)
 
 
 # ---------------------------------------------------------------- daily KPIs
@@ -487,10 +481,7 @@ def answer_report_requests(spark: SparkSession, root: str, out: str | None = Non
     from tillsight.plans import documents
 
     t = Tables(spark, root)
-    req = t.report_requests
-    answers = documents.answer_requests(
-        t, access.resolve_scope(req, t.users), requests.parse_report_ranges(req), req
-    )
+    answers = documents.answer_requests(t, requests.scoped_requests(t.report_requests, t.users))
     out = out or work_dir(spark, "answered_requests", root)
     documents.write_documents(answers, out, "endpoint")
     written = spark.read.schema("value string, endpoint string").text(out)
