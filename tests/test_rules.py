@@ -249,3 +249,16 @@ def test_range_blocks_cover_ranges_exactly(spark):
                     days.add(start + dt.timedelta(days=i))
         want = {r["s"] + dt.timedelta(days=i) for i in range((r["e"] - r["s"]).days + 1)}
         assert days == want
+
+
+def test_jdbc_partitions_cover_the_range_once():
+    from tillsight.sources.tables import date_predicates
+
+    preds = date_predicates(20230101, 20241231, 7)
+    bounds = [tuple(int(x) for x in p.split("BETWEEN ")[1].split(" AND ")) for p in preds]
+    days = []
+    for lo, hi in bounds:
+        a = dt.date(lo // 10000, lo // 100 % 100, lo % 100)
+        b = dt.date(hi // 10000, hi // 100 % 100, hi % 100)
+        days += [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
+    assert len(days) == len(set(days)) == (dt.date(2024, 12, 31) - dt.date(2023, 1, 1)).days + 1

@@ -1,0 +1,64 @@
+"""The four dashboard reports as named sections.
+
+Each function returns ``{section: DataFrame}`` for every store of the store
+map and ``all``: flat, ordered by a ``position`` column where the report has
+an order. :mod:`tillsight.plans.documents` nests the same sections as JSON.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+from tillsight.operators import delivery, hours, kpis, products, rates, registers
+from tillsight.plans.groups import anchored_groups
+
+
+def daily_report(tables, anchors: Iterable[dt.date], preset: str = "today") -> dict[str, DataFrame]:
+    """Daily sales: KPI comparison, upsell rates and delivery channels. Under
+    the ``yesterday`` preset the delivery section shows the day before."""
+    anchors = list(anchors)
+    stores = tables.unified_restaurant_map
+    delivery_section = (
+        delivery.delivery_cards(tables.daily_payment_metrics, tables.daily_metrics, stores, anchors, preset)
+        if preset == "yesterday"
+        else delivery.delivery_report(tables.daily_payment_metrics, tables.daily_metrics, stores, anchors)
+    )
+    return {
+        "kpis": kpis.daily_kpi_report(tables.daily_metrics, stores, anchors),
+        "secondary_metrics": rates.upsell_rate_report(tables.daily_metrics, tables.upsell_metrics, stores, anchors),
+        "delivery_metrics": delivery_section,
+    }
+
+
+def product_mix_report(tables, start: dt.date, end: dt.date) -> dict[str, DataFrame]:
+    """Product mix: the product table ordered by revenue, total last."""
+    report = products.product_mix_report(
+        tables.product_mix_daily, tables.dim_product, tables.unified_restaurant_map, start, end
+    )
+    return {"table": products.sort_product_mix(report, "revenue", False)}
+
+
+def hours_report(tables, start: dt.date, end: dt.date) -> dict[str, DataFrame]:
+    """Sales by hour: the 24-hour chart and the daypart table."""
+    stores = tables.unified_restaurant_map
+    return {
+        "chart": hours.hourly_curve_report(tables.sales_by_hour, stores, start, end),
+        "periods_table": hours.daypart_report(tables.sales_by_hour, stores, start, end),
+    }
+
+
+def register_report(tables, anchors: Iterable[dt.date]) -> dict[str, DataFrame]:
+    """Sales by register: chart matrix, category donuts, register table and summary."""
+    anchors = list(anchors)
+    stores = tables.unified_restaurant_map
+    sales = registers.register_sales(tables.daily_metrics_by_session, tables.dim_pos_session, stores, anchors).checkpoint()
+    targets = anchored_groups(stores, anchors)
+    return {
+        "chart_main": registers.register_matrix_report(sales, targets),
+        "category_donuts": registers.register_category_report(sales, targets),
+        "table": registers.register_table_report(sales),
+        "summary": registers.register_summary_report(sales, targets),
+    }

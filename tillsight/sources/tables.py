@@ -18,6 +18,49 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def date_predicates(lo: int, hi: int, parts: int, column: str = "date_id") -> list[str]:
+    """``parts`` contiguous ``date_id`` ranges covering ``[lo, hi]``, as SQL predicates.
+
+    Each predicate becomes one JDBC partition, so a large table is read by
+    ``parts`` tasks in parallel, each with its own bounded query.
+    """
+    import datetime as dt
+
+    first = dt.date(lo // 10000, lo // 100 % 100, lo % 100)
+    last = dt.date(hi // 10000, hi // 100 % 100, hi % 100)
+    days = (last - first).days + 1
+    parts = max(1, min(parts, days))
+    edges = [first + dt.timedelta(days=days * i // parts) for i in range(parts + 1)]
+    out = []
+    for a, b in zip(edges, edges[1:]):
+        b_incl = b - dt.timedelta(days=1)
+        out.append(f"{column} BETWEEN {a:%Y%m%d} AND {b_incl:%Y%m%d}")
+    return out
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict,
+    date_range: tuple[int, int] | None = None,
+    parts: int = 64,
+) -> DataFrame:
+    """A table from a relational source (the warehouse database) over JDBC.
+
+    Fact tables are read in ``parts`` parallel partitions, one ``date_id`` range
+    each, when ``date_range`` is given; dimensions are read in one query. The
+    result is cast to the declared schema, so operators see the same types as
+    from parquet.
+    """
+    schema = SCHEMAS[name]
+    if date_range is not None and "date_id" in schema.fieldNames():
+        df = spark.read.jdbc(url, name, predicates=date_predicates(*date_range, parts), properties=properties)
+    else:
+        df = spark.read.jdbc(url, name, properties=properties)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields if f.name in df.columns])
+
+
 class Tables:
     """Lazy access to every table of one warehouse folder: ``Tables(spark, root).daily_metrics``."""
 
