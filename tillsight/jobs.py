@@ -491,3 +491,30 @@ def answer_report_requests(spark: SparkSession, root: str, out: str | None = Non
         F.get_json_object("value", "$.request.status").alias("status"),
         F.col("value").alias("document"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement of the section counts with the default parameters (products
+# and dayparts over the whole span, registers and categories on its last day).
+
+
+def _on_last_day(sql: str) -> str:
+    from tillsight.functions.sql import ANCHORS, SPAN
+
+    return sql.replace(ANCHORS, SPAN + ",\nanchors AS (SELECT hi AS anchor FROM span)")
+
+
+REPORT_COUNTS_SQL = f"""
+WITH groups AS (
+  SELECT DISTINCT unified_team_sk AS store FROM unified_restaurant_map WHERE unified_team_sk IS NOT NULL
+  UNION SELECT 'all'
+),
+p AS (SELECT store, count(*) AS n FROM ({products.PRODUCT_MIX_REPORT_SQL}) x WHERE NOT is_total GROUP BY store),
+d AS (SELECT store, count(*) AS n FROM ({hours.DAYPART_REPORT_SQL}) x WHERE NOT is_total GROUP BY store),
+r AS (SELECT store, count(*) AS n FROM ({_on_last_day(registers.REGISTER_TABLE_REPORT_SQL)}) x GROUP BY store),
+c AS (SELECT store, count(*) AS n FROM ({_on_last_day(registers.REGISTER_CATEGORY_REPORT_SQL)}) x
+      WHERE NOT is_total GROUP BY store)
+SELECT g.store, coalesce(p.n, 0) AS products, coalesce(d.n, 0) AS dayparts,
+       coalesce(r.n, 0) AS registers, coalesce(c.n, 0) AS categories
+FROM groups g LEFT JOIN p USING (store) LEFT JOIN d USING (store) LEFT JOIN r USING (store) LEFT JOIN c USING (store)
+"""
