@@ -35,7 +35,7 @@ from tillsight.plans.groups import anchored_groups, report_groups
 from tillsight.session import fresh_dir, work_dir
 from tillsight.sources import validate
 from tillsight.sources.tables import Tables, table_path
-from tillsight.streaming.refresh import refresh_kpis, REPORT_SCHEMA
+from tillsight.streaming.refresh import REPORT_SCHEMA, STATE_FORMAT, refresh_kpis
 
 
 # ---------------------------------------------------------------- parameters
@@ -436,8 +436,10 @@ def restated_days(spark: SparkSession, root: str) -> DataFrame:
 
 def materialize_daily_kpis(spark: SparkSession, root: str, anchors=None, out: str | None = None) -> DataFrame:
     """Store the daily KPI report partitioned by anchor under ``out`` and return
-    the folder's whole contents, read back."""
-    out = out or work_dir(spark, "daily_kpis", root)
+    the folder's whole contents, read back. The default folder is keyed by the
+    input and the anchor list."""
+    anchors = _anchors(spark, root, anchors)
+    out = out or work_dir(spark, "daily_kpis", root, ",".join(a.isoformat() for a in anchors))
     stored.write_by_anchor(daily_kpi_report(spark, root, anchors), out)
     return stored.read_by_anchor(spark, out, spark.createDataFrame([], REPORT_SCHEMA).schema)
 
@@ -447,7 +449,7 @@ def refresh_kpis_stream(spark: SparkSession, root: str, anchors=None, state: str
     the stored reports of the watched anchors."""
     t = Tables(spark, root)
     anchors = _anchors(spark, root, anchors)
-    state = state or work_dir(spark, "kpi_refresh", root, ",".join(a.isoformat() for a in anchors))
+    state = state or work_dir(spark, "kpi_refresh", STATE_FORMAT, root, ",".join(a.isoformat() for a in anchors))
     refresher, _ = refresh_kpis(
         spark, table_path(root, "daily_metrics_changes"), t.daily_metrics, t.unified_restaurant_map, anchors, state
     )
@@ -481,7 +483,10 @@ def answer_report_requests(spark: SparkSession, root: str, out: str | None = Non
     from tillsight.plans import documents
 
     t = Tables(spark, root)
-    answers = documents.answer_requests(t, requests.scoped_requests(t.report_requests, t.users))
+    # Every section reads the scoped requests; checkpointing them once keeps
+    # the request parsing and the principal join from running per section.
+    scoped = requests.scoped_requests(t.report_requests, t.users).checkpoint()
+    answers = documents.answer_requests(t, scoped)
     out = out or work_dir(spark, "answered_requests", root)
     documents.write_documents(answers, out, "endpoint")
     written = spark.read.schema("value string, endpoint string").text(out)

@@ -27,9 +27,13 @@ def with_all(store: str = "unified_team_sk", out: str = "store") -> Column:
 
 
 def report_groups(stores: DataFrame) -> DataFrame:
-    """One row per store of the store map, plus ``all``: column ``store``."""
+    """One row per store of the store map, plus ``all``: column ``store``.
+
+    The store map holds each key once, so no de-duplication (and no shuffle)
+    is needed.
+    """
     spark = stores.sparkSession
-    own = stores.select(F.col("unified_team_sk").alias("store")).where(F.col("store").isNotNull()).distinct()
+    own = stores.select(F.col("unified_team_sk").alias("store")).where(F.col("store").isNotNull())
     return own.unionByName(spark.createDataFrame([(ALL,)], "store string"))
 
 

@@ -33,6 +33,10 @@ from tillsight.plans.store import exists, read_by_anchor, write_by_anchor
 from tillsight.sources.schemas import SCHEMAS
 from pyspark.sql.types import LongType, StructField, StructType
 
+#: Layout version of the refresh state; a state folder written in another
+#: layout is never resumed.
+STATE_FORMAT = "kpi-refresh-v1"
+
 REPORT_SCHEMA = (
     "store string, anchor date, pair string, metric string, current decimal(20,2), "
     "previous decimal(20,2), diff decimal(20,2), diff_pct double, trend string"
