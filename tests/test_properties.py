@@ -110,3 +110,41 @@ def test_stream_equals_batch_after_replays_and_restarts(spark, odd, scratch):
                                         files_per_batch=1)
     want = kpis.daily_kpi_report(changes.merge_changes(t.daily_metrics, feed), t.unified_restaurant_map, anchors)
     assert _rows(refresher.result()) == _rows(want)
+
+
+def test_every_request_is_answered_once(spark, odd, scratch):
+    answers = jobs.answer_report_requests(spark, odd, out=os.path.join(scratch, "answers")).collect()
+    ids = [r["request_id"] for r in answers]
+    assert len(ids) == len(set(ids)) == Tables(spark, odd).report_requests.count()
+    import json
+
+    for r in answers:
+        doc = json.loads(r["document"])
+        assert doc["request"]["request_id"] == r["request_id"]
+        if r["status"] == "served":
+            sections = doc["sections"]
+            expected = {
+                "daily": {"kpis", "secondary_metrics", "delivery_metrics", "charts"},
+                "ventas": {"kpis", "secondary_metrics", "delivery_metrics", "charts"},
+                "salesbyregister": {"table", "category_donuts", "summary"},
+                "productmix": {"table"},
+                "hours": {"chart", "periods_table"},
+            }[r["endpoint"]]
+            assert set(sections) == expected
+            if r["endpoint"] == "hours":
+                assert len(sections["chart"]) == 24
+        else:
+            assert doc["sections"] is None
+
+
+def test_report_documents_round_trip(spark, small, scratch):
+    import json
+
+    docs = jobs.report_documents(spark, small, out=os.path.join(scratch, "docs")).collect()
+    kpi = jobs.daily_kpi_report(spark, small)
+    assert len(docs) == kpi.select("store", "anchor").distinct().count()
+    for r in docs[:5]:
+        doc = json.loads(r["document"])
+        assert doc["store"] == r["store"] and len(doc["kpis"]) == 12 and len(doc["secondary_metrics"]) == 16
+        assert [k["position"] for k in doc["kpis"]] == list(range(1, 13))
+        assert doc["delivery_metrics"][-1]["is_total"]
