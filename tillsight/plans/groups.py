@@ -16,14 +16,39 @@ from pyspark.sql import functions as F
 from tillsight import ALL
 
 
-def with_all(store: str = "unified_team_sk", out: str = "store") -> Column:
-    """Generator column giving each fact row its own store and the ``all`` group.
+def per_store(store: str = "unified_team_sk", out: str = "store") -> Column:
+    """The fact row's own store as the report group column."""
+    return F.col(store).alias(out)
 
-    Used before an aggregation, so the map-side partial aggregate folds the
-    ``all`` copies before any shuffle and the hot ``all`` key carries one row
-    per task.
+
+def add_all(per_store_rows: DataFrame, keys: list[str], measures: list[str], store: str = "store") -> DataFrame:
+    """Per-store aggregates plus the ``all`` group, summed from them.
+
+    Facts are aggregated once per store; the ``all`` rows are a second, much
+    smaller aggregation over those per-store rows (one row per store and key),
+    instead of a second pass over the facts. Every measure must add up across
+    stores (sums, counts, partial sums of a mean). A NULL per-store sum stays
+    out of the total, as it would in a sum over the facts.
     """
-    return F.explode(F.array(F.col(store), F.lit(ALL))).alias(out)
+    everyone = (
+        per_store_rows.groupBy(*keys)
+        .agg(*[F.sum(m).alias(m) for m in measures])
+        .withColumn(store, F.lit(ALL))
+    )
+    return per_store_rows.unionByName(everyone.select(*per_store_rows.columns))
+
+
+def keep_groups(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Rows of stores in the store map, plus the ``all`` rows.
+
+    The store rows meet the map in an equi semi-join (broadcast after a size
+    check); the ``all`` rows bypass it.
+    """
+    from tillsight.plans.joins import broadcast_if_small
+
+    keys = stores.select(F.col("unified_team_sk").alias("store")).where(F.col("store").isNotNull())
+    own = rows.where(F.col("store") != ALL).join(broadcast_if_small(keys), "store", "left_semi")
+    return own.unionByName(rows.where(F.col("store") == ALL))
 
 
 def report_groups(stores: DataFrame) -> DataFrame:
