@@ -312,18 +312,18 @@ def label_registers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _register_inputs(spark, root, anchors):
-    """Register rows of every group, anchor and period, checkpointed.
+    """Register rows of every group, anchor and period, written once.
 
     The register sections read these rows several times with different
     period filters; without a materialized copy each filter would be pushed
     into its own recomputation of the whole pipeline. The rows are already
-    aggregated (groups x anchors x periods x registers), so the checkpoint
-    in the shared folder is small and also cuts the lineage.
+    aggregated (groups x anchors x periods x registers), so the table written
+    to the shared folder is small and also cuts the lineage.
     """
     t = Tables(spark, root)
     anchors = _anchors(spark, root, anchors)
     sales = registers.register_sales(t.daily_metrics_by_session, t.dim_pos_session, t.unified_restaurant_map, anchors)
-    return sales.checkpoint(), anchored_groups(t.unified_restaurant_map, anchors)
+    return stored.materialize(sales, "register_rows"), anchored_groups(t.unified_restaurant_map, anchors)
 
 
 def register_sales(spark: SparkSession, root: str, anchors=None) -> DataFrame:
@@ -483,9 +483,9 @@ def answer_report_requests(spark: SparkSession, root: str, out: str | None = Non
     from tillsight.plans import documents
 
     t = Tables(spark, root)
-    # Every section reads the scoped requests; checkpointing them once keeps
-    # the request parsing and the principal join from running per section.
-    scoped = requests.scoped_requests(t.report_requests, t.users).checkpoint()
+    # Every section reads the scoped requests; writing them once keeps the
+    # request parsing and the principal join from running per section.
+    scoped = stored.materialize(requests.scoped_requests(t.report_requests, t.users), "scoped_requests")
     answers = documents.answer_requests(t, scoped)
     out = out or work_dir(spark, "answered_requests", root)
     documents.write_documents(answers, out, "endpoint")

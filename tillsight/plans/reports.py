@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.operators import delivery, hours, kpis, products, rates, registers
 from tillsight.plans.groups import anchored_groups
+from tillsight.plans.store import materialize
 
 
 def daily_report(tables, anchors: Iterable[dt.date], preset: str = "today") -> dict[str, DataFrame]:
@@ -54,7 +55,9 @@ def register_report(tables, anchors: Iterable[dt.date]) -> dict[str, DataFrame]:
     """Sales by register: chart matrix, category donuts, register table and summary."""
     anchors = list(anchors)
     stores = tables.unified_restaurant_map
-    sales = registers.register_sales(tables.daily_metrics_by_session, tables.dim_pos_session, stores, anchors).checkpoint()
+    sales = materialize(
+        registers.register_sales(tables.daily_metrics_by_session, tables.dim_pos_session, stores, anchors), "register_rows"
+    )
     targets = anchored_groups(stores, anchors)
     return {
         "chart_main": registers.register_matrix_report(sales, targets),

@@ -40,3 +40,19 @@ def remove_own(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as parquet in a new folder under the shared checkpoint
+    folder and return the table read back.
+
+    Used for small intermediates that several outputs read: each is computed
+    once (an RDD checkpoint of an unpersisted frame computes it twice), the
+    lineage is cut, and lost executors re-read files instead of recomputing.
+    """
+    from tillsight.session import fresh_dir
+
+    spark = df.sparkSession
+    path = fresh_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
