@@ -10,7 +10,8 @@ from pyspark.sql import Window
 def global_position(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add ``position``: 1 + the number of rows before each row under ``order``.
 
-    Rows are range-partitioned on the order keys and checkpointed so each row's
+    Rows are range-partitioned on the order keys and written once with their
+    partition id (:func:`tillsight.plans.store.materialize`), so each row's
     partition is fixed. Per-partition row counts (one row per partition) give
     each partition's offset, and a window within each partition numbers its
     rows. No task ever holds more than one range partition. ``order`` must be
@@ -18,7 +19,9 @@ def global_position(df: DataFrame, order: list[Column], partitions: int | None =
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    from tillsight.plans.store import materialize
+
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "ranked")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_part")
