@@ -1,6 +1,7 @@
 """Runnable jobs: one function per query, each taking ``(spark, root)``.
 
-``root`` is a warehouse folder holding one ``<table>.parquet`` per table.
+``root`` is a warehouse folder holding one ``<table>.parquet`` per table, or a
+JDBC URL of the warehouse database (credentials in the URL).
 Parameters have defaults derived from the data, so every job covers the
 whole tables when called with the folder alone:
 
@@ -34,7 +35,7 @@ from tillsight.plans import store as stored
 from tillsight.plans.groups import anchored_groups, report_groups
 from tillsight.session import fresh_dir, work_dir
 from tillsight.sources import validate
-from tillsight.sources.tables import Tables, table_path
+from tillsight.sources.tables import Tables, is_jdbc, table_path
 from tillsight.streaming.refresh import REPORT_SCHEMA, STATE_FORMAT, refresh_kpis
 
 
@@ -57,6 +58,8 @@ def sales_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
     One tiny aggregate, remembered per session and table version (the
     table's modification time), so a run of several jobs scans it once.
     """
+    if is_jdbc(root):
+        return _compute_span(spark, root)
     key = (spark.sparkContext.applicationId, root, _modified(spark, table_path(root, "daily_metrics")))
     if key not in _SPANS:
         _SPANS[key] = _compute_span(spark, root)

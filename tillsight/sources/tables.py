@@ -12,9 +12,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed parquet scan of one table; filters and projections applied later
-    are pushed into this scan by the optimizer."""
+def is_jdbc(root: str) -> bool:
+    return root.startswith("jdbc:")
+
+
+def read_table(spark: SparkSession, root: str, name: str, properties: dict | None = None) -> DataFrame:
+    """Typed scan of one table.
+
+    ``root`` is a warehouse folder (one ``<table>.parquet`` per table), or a
+    JDBC URL of the warehouse database, in which case the table of the same
+    name is read over JDBC (see :func:`read_jdbc_table`). Filters and
+    projections applied later are pushed into the parquet scan, or into the
+    database query, by the optimizer.
+    """
+    if is_jdbc(root):
+        return read_jdbc_table(spark, root, name, properties or {})
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -62,16 +74,21 @@ def read_jdbc_table(
 
 
 class Tables:
-    """Lazy access to every table of one warehouse folder: ``Tables(spark, root).daily_metrics``."""
+    """Lazy access to every table of one warehouse: ``Tables(spark, root).daily_metrics``.
+
+    ``root`` is a folder or a JDBC URL; ``properties`` are the JDBC connection
+    properties (user, password, driver).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, properties: dict | None = None):
         self.spark = spark
         self.root = root
+        self.properties = properties
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.properties)
 
     def get(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.properties)
