@@ -148,3 +148,20 @@ def test_report_documents_round_trip(spark, small, scratch):
         assert doc["store"] == r["store"] and len(doc["kpis"]) == 12 and len(doc["secondary_metrics"]) == 16
         assert [k["position"] for k in doc["kpis"]] == list(range(1, 13))
         assert doc["delivery_metrics"][-1]["is_total"]
+
+
+def test_reprocessed_batch_changes_nothing(spark, odd, scratch):
+    from tillsight.streaming.refresh import KpiRefresher
+
+    t = Tables(spark, odd)
+    anchors = [dt.date(2024, 12, 24), dt.date(2024, 11, 30)]
+    refresher = KpiRefresher(spark, t.daily_metrics, t.unified_restaurant_map, anchors, os.path.join(scratch, "state"))
+    refresher.initialize()
+    batch = t.daily_metrics_changes
+    refresher.process(batch, 0)
+    once = _rows(refresher.result())
+    refresher.process(batch, 0)
+    refresher.process(batch.limit(10), 1)
+    assert _rows(refresher.result()) == once
+    want = kpis.daily_kpi_report(changes.merge_changes(t.daily_metrics, batch), t.unified_restaurant_map, anchors)
+    assert once == _rows(want)
