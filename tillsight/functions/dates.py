@@ -19,15 +19,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def id_to_date(c) -> Column:
-    """``yyyyMMdd`` integer to DATE; NULL when it is not a real calendar date."""
-    c = _col(c)
-    return F.when(c.between(10000101, 99991231), F.try_to_date(c.cast("string"), "yyyyMMdd"))
+def id_to_date(name: str) -> Column:
+    """``yyyyMMdd`` integer column to DATE; NULL when it is not a real calendar date.
+
+    Written as one SQL expression: building it costs one call into the JVM.
+    """
+    return F.expr(
+        f"CASE WHEN `{name}` BETWEEN 10000101 AND 99991231 "
+        f"THEN try_to_date(CAST(`{name}` AS STRING), 'yyyyMMdd') END"
+    )
 
 
 def date_to_id(c) -> Column:
-    """DATE to its ``yyyyMMdd`` integer key."""
-    c = _col(c)
+    """DATE column (by name, or a Column) to its ``yyyyMMdd`` integer key."""
+    if isinstance(c, str):
+        return F.expr(f"CAST(year(`{c}`) * 10000 + month(`{c}`) * 100 + dayofmonth(`{c}`) AS INT)")
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
 
 

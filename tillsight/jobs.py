@@ -103,25 +103,30 @@ def _span(spark, root, start, end):
 
 
 def active_principals(spark: SparkSession, root: str) -> DataFrame:
+    """Users who may sign in, with their effective role and store."""
     return access.active_principals(Tables(spark, root).users)
 
 
 def resolve_scope(spark: SparkSession, root: str) -> DataFrame:
+    """For every logged request, the store its user may see, or why it is denied."""
     t = Tables(spark, root)
     return access.resolve_scope(t.report_requests, t.users)
 
 
 def secure_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Row-level security: the daily sales rows each allowed request may see."""
     t = Tables(spark, root)
     return access.secure_rows(access.resolve_scope(t.report_requests, t.users), t.daily_metrics)
 
 
 def store_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The active stores each signed-in user sees in the store picker, by name."""
     t = Tables(spark, root)
     return access.store_directory(t.users, t.unified_restaurant_map)
 
 
 def user_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Every account with role, store and store name; admins first."""
     t = Tables(spark, root)
     return access.user_directory(t.users, t.unified_restaurant_map)
 
@@ -130,19 +135,23 @@ def user_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stamp_business_date(spark: SparkSession, root: str) -> DataFrame:
+    """Local time, business date and date key of every request at UTC-4."""
     return requests.stamp_business_date(Tables(spark, root).report_requests)
 
 
 def parse_report_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The anchor day or date range each request asks for, with defaults and validity."""
     return requests.parse_report_ranges(Tables(spark, root).report_requests)
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Requests served or denied per business date, endpoint and outcome."""
     t = Tables(spark, root)
     return requests.request_outcomes(requests.scoped_requests(t.report_requests, t.users))
 
 
 def principal_day_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The day's sales, orders and ticket within each allowed request's scope."""
     t = Tables(spark, root)
     return requests.principal_day_kpis(requests.scoped_requests(t.report_requests, t.users), t.daily_metrics)
 
@@ -163,33 +172,40 @@ def store_slice(spark: SparkSession, root: str, store: str | None = None) -> Dat
 
 
 def date_slice(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Hourly sales rows of one day or an inclusive range (default: the whole span)."""
     start, end = _span(spark, root, start, end)
     return kpis.date_slice(Tables(spark, root).sales_by_hour, start, end)
 
 
 def business_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Every business day of the sales span with its week and month bounds."""
     return periods.business_calendar(Tables(spark, root).daily_metrics)
 
 
 def assign_periods(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Every daily sales row in each compared period (of each anchor) containing it."""
     return periods.assign_periods(Tables(spark, root).daily_metrics, _anchors(spark, root, anchors))
 
 
 def day_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, orders and average ticket per store and day, and for all stores."""
     return kpis.day_kpis(Tables(spark, root).daily_metrics)
 
 
 def period_kpis(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Sales, orders and ticket per store, anchor and compared period; zeros kept."""
     t = Tables(spark, root)
     return kpis.period_kpis(t.daily_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors))
 
 
 def daily_kpi_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Revenue, orders and ticket per store and all stores, compared over four period pairs."""
     t = Tables(spark, root)
     return kpis.daily_kpi_report(t.daily_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors))
 
 
 def kpi_scorecard_labels(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Display texts of the KPI scorecard: values, changes and baselines."""
     return kpis.scorecard_labels(daily_kpi_report(spark, root, anchors))
 
 
@@ -197,16 +213,19 @@ def kpi_scorecard_labels(spark: SparkSession, root: str, anchors=None) -> DataFr
 
 
 def attach_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Every store-day of sales with its four upsell rates."""
     t = Tables(spark, root)
     return rates.attach_rates(t.daily_metrics, t.upsell_metrics)
 
 
 def rate_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Store-days reporting each upsell rate, per store and month."""
     t = Tables(spark, root)
     return rates.rate_coverage(rates.attach_rates(t.daily_metrics, t.upsell_metrics))
 
 
 def upsell_rate_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """The four upsell rates per store and all stores over the four period pairs."""
     t = Tables(spark, root)
     return rates.upsell_rate_report(
         t.daily_metrics, t.upsell_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors)
@@ -214,6 +233,7 @@ def upsell_rate_report(spark: SparkSession, root: str, anchors=None) -> DataFram
 
 
 def store_range_summary(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """All stores over a date range: sales, orders, ticket and the four rates."""
     t = Tables(spark, root)
     start, end = _span(spark, root, start, end)
     return rates.store_range_summary(t.daily_metrics, t.upsell_metrics, t.unified_restaurant_map, start, end)
@@ -223,16 +243,19 @@ def store_range_summary(spark: SparkSession, root: str, start=None, end=None) ->
 
 
 def delivery_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows of delivery orders with a known channel."""
     return delivery.delivery_payments(Tables(spark, root).daily_payment_metrics)
 
 
 def delivery_by_channel(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Delivery sales net of VAT per channel over a date range, with totals."""
     t = Tables(spark, root)
     start, end = _span(spark, root, start, end)
     return delivery.delivery_by_channel(t.daily_payment_metrics, t.unified_restaurant_map, start, end)
 
 
 def delivery_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Delivery channels per store and all stores on each anchor day, with shares."""
     t = Tables(spark, root)
     return delivery.delivery_report(
         t.daily_payment_metrics, t.daily_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors)
@@ -240,6 +263,7 @@ def delivery_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
 
 
 def delivery_cards(spark: SparkSession, root: str, anchors=None, preset: str = "today") -> DataFrame:
+    """Card ids and display texts of the delivery section (anchor day or the day before)."""
     t = Tables(spark, root)
     return delivery.delivery_cards(
         t.daily_payment_metrics, t.daily_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors), preset
@@ -247,6 +271,7 @@ def delivery_cards(spark: SparkSession, root: str, anchors=None, preset: str = "
 
 
 def delivery_penetration_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each store-day's sales that came through delivery."""
     t = Tables(spark, root)
     return delivery.delivery_penetration_daily(t.daily_payment_metrics, t.daily_metrics)
 
@@ -255,11 +280,13 @@ def delivery_penetration_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_products(spark: SparkSession, root: str) -> DataFrame:
+    """Every product sales row with its display name and category."""
     t = Tables(spark, root)
     return products.label_products(t.product_mix_daily, t.dim_product)
 
 
 def product_mix_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Products making up revenue over a date range, with shares and a total."""
     t = Tables(spark, root)
     start, end = _span(spark, root, start, end)
     return products.product_mix_report(t.product_mix_daily, t.dim_product, t.unified_restaurant_map, start, end)
@@ -268,14 +295,17 @@ def product_mix_report(spark: SparkSession, root: str, start=None, end=None) ->
 def sort_product_mix(
     spark: SparkSession, root: str, start=None, end=None, column: str = "product", ascending: bool = True
 ) -> DataFrame:
+    """The product table re-sorted on a column, total last."""
     return products.sort_product_mix(product_mix_report(spark, root, start, end), column, ascending)
 
 
 def top_products(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """The three leading products per store and for all stores."""
     return products.top_products(product_mix_report(spark, root, start, end))
 
 
 def mix_tiers(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Share tiers (high, med, low, min) of every product of the mix."""
     return products.mix_tiers(product_mix_report(spark, root, start, end))
 
 
@@ -283,16 +313,19 @@ def mix_tiers(spark: SparkSession, root: str, start=None, end=None) -> DataFrame
 
 
 def tag_dayparts(spark: SparkSession, root: str) -> DataFrame:
+    """Every hourly sales row with its daypart and band text."""
     return hours.tag_dayparts(Tables(spark, root).sales_by_hour)
 
 
 def hourly_curve_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """The zero-filled 24-hour sales curve per store and all stores."""
     t = Tables(spark, root)
     start, end = _span(spark, root, start, end)
     return hours.hourly_curve_report(t.sales_by_hour, t.unified_restaurant_map, start, end)
 
 
 def daypart_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Orders, revenue, daily average and share per daypart, with a total."""
     t = Tables(spark, root)
     start, end = _span(spark, root, start, end)
     return hours.daypart_report(t.sales_by_hour, t.unified_restaurant_map, start, end)
@@ -302,14 +335,17 @@ def daypart_report(spark: SparkSession, root: str, start=None, end=None) -> Data
 
 
 def latest_session_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The register-shift dimension reduced to the latest row per store and session."""
     return registers.latest_session_rows(Tables(spark, root).dim_pos_session)
 
 
 def backfill_category(spark: SparkSession, root: str) -> DataFrame:
+    """The latest category each register of each store was configured with."""
     return registers.backfill_category(Tables(spark, root).dim_pos_session)
 
 
 def label_registers(spark: SparkSession, root: str) -> DataFrame:
+    """Every register-shift sales row with its register name and category."""
     t = Tables(spark, root)
     return registers.label_registers(t.daily_metrics_by_session, t.dim_pos_session)
 
@@ -330,40 +366,48 @@ def _register_inputs(spark, root, anchors):
 
 
 def register_sales(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Sales per register and category for each register-report period."""
     sales, _ = _register_inputs(spark, root, anchors)
     return sales.select("store", "anchor", "period", "register", "raw_category", "category", "gmv", "trx", "aov")
 
 
 def leading_register_rows(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Each register's leading (highest-revenue) row per period."""
     sales, _ = _register_inputs(spark, root, anchors)
     return registers.leading_register_rows(sales)
 
 
 def register_table_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Anchor-day register rows with the change against the day before."""
     sales, _ = _register_inputs(spark, root, anchors)
     return registers.register_table_report(sales)
 
 
 def register_category_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Anchor-day sales by register category with shares and a total."""
     sales, targets = _register_inputs(spark, root, anchors)
     return registers.register_category_report(sales, targets)
 
 
 def register_axis(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """The ordered register labels of the register chart."""
     sales, targets = _register_inputs(spark, root, anchors)
     return registers.register_axis(sales, targets)
 
 
 def register_matrix_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Each charted register's sales, orders and ticket in the four periods."""
     sales, targets = _register_inputs(spark, root, anchors)
     return registers.register_matrix_report(sales, targets)
 
 
 def register_series(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """The register matrix as twelve labelled chart series."""
     return registers.register_series(register_matrix_report(spark, root, anchors))
 
 
 def register_summary_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Register-report totals per period and the mean register ticket."""
     sales, targets = _register_inputs(spark, root, anchors)
     return registers.register_summary_report(sales, targets)
 
@@ -404,11 +448,13 @@ def report_counts(spark: SparkSession, root: str, start=None, end=None, anchor=N
 
 
 def reconcile_sales_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Store-days where daily, hourly and register-shift sales disagree."""
     t = Tables(spark, root)
     return quality.reconcile_sales_facts(t.daily_metrics, t.sales_by_hour, t.daily_metrics_by_session)
 
 
 def orphan_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Product and session keys used by facts but missing from their dimension."""
     t = Tables(spark, root)
     return quality.orphan_dimension_keys(t.product_mix_daily, t.dim_product, t.daily_metrics_by_session, t.dim_pos_session)
 
@@ -433,6 +479,7 @@ def upsert_daily_metrics(spark: SparkSession, root: str, out: str | None = None)
 
 
 def restated_days(spark: SparkSession, root: str) -> DataFrame:
+    """Store-days whose current figures differ from the snapshot after the change feed."""
     t = Tables(spark, root)
     return changes.restated_days(t.daily_metrics, t.daily_metrics_changes)
 

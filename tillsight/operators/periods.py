@@ -31,35 +31,38 @@ PAIRS = ("today", "yesterday", "week", "month")
 SIDES = ("current", "previous")
 
 
-def _period(pair: str, side: str, grain: str, start: Column, end: Column) -> Column:
-    return F.struct(
-        F.lit(pair).alias("pair"),
-        F.lit(side).alias("side"),
-        F.lit(grain).alias("grain"),
-        start.alias("start"),
-        end.alias("end"),
-    )
-
-
-def comparison_periods_of(anchor) -> Column:
-    """Array of the eight compared periods of an anchor date column.
+def comparison_periods_of(anchor: str) -> Column:
+    """Array of the eight compared periods of an anchor date column (by name).
 
     Each element has ``pair``, ``side``, ``grain`` (day, week or month),
-    ``start`` and ``end`` (inclusive).
+    ``start`` and ``end`` (inclusive). One SQL expression, so building it
+    costs one call into the JVM.
     """
-    d = F.col(anchor) if isinstance(anchor, str) else anchor
-    ws = week_start(d)
-    ms = month_start(d)
-    prev_ms = F.add_months(ms, -1)
-    return F.array(
-        _period("today", "current", "day", d, d),
-        _period("today", "previous", "day", F.date_sub(d, 7), F.date_sub(d, 7)),
-        _period("yesterday", "current", "day", F.date_sub(d, 1), F.date_sub(d, 1)),
-        _period("yesterday", "previous", "day", F.date_sub(d, 8), F.date_sub(d, 8)),
-        _period("week", "current", "week", ws, F.date_add(ws, 6)),
-        _period("week", "previous", "week", F.date_sub(ws, 7), F.date_sub(ws, 1)),
-        _period("month", "current", "month", ms, F.last_day(d)),
-        _period("month", "previous", "month", prev_ms, F.date_sub(ms, 1)),
+    a = f"`{anchor}`"
+    ws = f"trunc({a}, 'week')"
+    ms = f"trunc({a}, 'month')"
+
+    def period(pair: str, side: str, grain: str, start: str, end: str) -> str:
+        return (
+            f"named_struct('pair', '{pair}', 'side', '{side}', 'grain', '{grain}', "
+            f"'start', {start}, 'end', {end})"
+        )
+
+    return F.expr(
+        "array("
+        + ", ".join(
+            [
+                period("today", "current", "day", a, a),
+                period("today", "previous", "day", f"date_sub({a}, 7)", f"date_sub({a}, 7)"),
+                period("yesterday", "current", "day", f"date_sub({a}, 1)", f"date_sub({a}, 1)"),
+                period("yesterday", "previous", "day", f"date_sub({a}, 8)", f"date_sub({a}, 8)"),
+                period("week", "current", "week", ws, f"date_add({ws}, 6)"),
+                period("week", "previous", "week", f"date_sub({ws}, 7)", f"date_sub({ws}, 1)"),
+                period("month", "current", "month", ms, f"last_day({a})"),
+                period("month", "previous", "month", f"add_months({ms}, -1)", f"date_sub({ms}, 1)"),
+            ]
+        )
+        + ")"
     )
 
 
@@ -90,14 +93,14 @@ def py_period_bounds(anchors: Iterable[dt.date]) -> tuple[int, int]:
     return py_date_id(first), py_date_id(last)
 
 
-def grain_keys(day: Column) -> Column:
-    """Generator column giving each dated row its day, week and month period keys."""
-    return F.inline(
-        F.array(
-            F.struct(F.lit("day").alias("grain"), day.alias("start")),
-            F.struct(F.lit("week").alias("grain"), week_start(day).alias("start")),
-            F.struct(F.lit("month").alias("grain"), month_start(day).alias("start")),
-        )
+def grain_keys(day: str) -> Column:
+    """Generator column giving each dated row (``day`` column name) its day, week
+    and month period keys."""
+    d = f"`{day}`"
+    return F.expr(
+        f"inline(array(named_struct('grain', 'day', 'start', {d}), "
+        f"named_struct('grain', 'week', 'start', trunc({d}, 'week')), "
+        f"named_struct('grain', 'month', 'start', trunc({d}, 'month'))))"
     )
 
 
@@ -112,14 +115,14 @@ def rollup_to_grains(rows: DataFrame, keys: list[str], aggs: list[Column], perio
     the result carries periods no report looks up. The distinct period keys
     are bounded by the calendar (at most one per day, week and month).
     """
-    expanded = rows.select("*", grain_keys(F.col("day")))
+    expanded = rows.select("*", grain_keys("day"))
     if periods is not None:
         wanted = periods.select("grain", "start").distinct()
         expanded = expanded.join(F.broadcast(wanted), ["grain", "start"], "left_semi")
     return expanded.groupBy(*keys, "grain", "start").agg(*aggs)
 
 
-def range_blocks(start, end) -> Column:
+def range_blocks(start: str, end: str) -> Column:
     """Calendar blocks exactly covering ``[start, end]``: whole months inside the
     range, plus the leftover days at either end; empty for a reversed range.
 
@@ -128,25 +131,27 @@ def range_blocks(start, end) -> Column:
     arbitrary per-request ranges are summed with an equi-join against
     day and month rollups instead of a range join.
     """
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    no_days = F.array().cast("array<date>")
-    first_full = F.when(F.dayofmonth(s) == 1, s).otherwise(F.trunc(F.add_months(s, 1), "month"))
-    last_full = F.when(e == F.last_day(e), F.trunc(e, "month")).otherwise(F.trunc(F.add_months(e, -1), "month"))
-    has_months = first_full <= last_full
-    months = F.when(has_months, F.sequence(first_full, last_full, F.expr("INTERVAL 1 MONTH"))).otherwise(no_days)
-    head = F.when(
-        has_months,
-        F.when(s < first_full, F.sequence(s, F.date_sub(first_full, 1))).otherwise(no_days),
-    ).otherwise(F.sequence(s, e))
-    tail = F.when(
-        has_months & (e > F.last_day(last_full)), F.sequence(F.date_add(F.last_day(last_full), 1), e)
-    ).otherwise(no_days)
-    blocks = F.concat(
-        F.transform(months, lambda m: F.struct(F.lit("month").alias("grain"), m.alias("start"))),
-        F.transform(F.concat(head, tail), lambda d: F.struct(F.lit("day").alias("grain"), d.alias("start"))),
+    s, e = f"`{start}`", f"`{end}`"
+    no_days = "CAST(array() AS array<date>)"
+    first_full = f"(CASE WHEN dayofmonth({s}) = 1 THEN {s} ELSE trunc(add_months({s}, 1), 'month') END)"
+    last_full = f"(CASE WHEN {e} = last_day({e}) THEN trunc({e}, 'month') ELSE trunc(add_months({e}, -1), 'month') END)"
+    has_months = f"({first_full} <= {last_full})"
+    months = f"(CASE WHEN {has_months} THEN sequence({first_full}, {last_full}, INTERVAL 1 MONTH) ELSE {no_days} END)"
+    head = (
+        f"(CASE WHEN {has_months} THEN (CASE WHEN {s} < {first_full} "
+        f"THEN sequence({s}, date_sub({first_full}, 1)) ELSE {no_days} END) ELSE sequence({s}, {e}) END)"
+    )
+    tail = (
+        f"(CASE WHEN {has_months} AND {e} > last_day({last_full}) "
+        f"THEN sequence(date_add(last_day({last_full}), 1), {e}) ELSE {no_days} END)"
+    )
+    blocks = (
+        f"concat(transform({months}, m -> named_struct('grain', 'month', 'start', m)), "
+        f"transform(concat({head}, {tail}), d -> named_struct('grain', 'day', 'start', d)))"
+    )
+    return F.expr(
+        f"CASE WHEN {s} <= {e} THEN {blocks} ELSE CAST(array() AS array<struct<grain:string,start:date>>) END"
     )
-    return F.when(s <= e, blocks).otherwise(F.array().cast("array<struct<grain:string,start:date>>"))
 
 
 def rollup_to_blocks(rows: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
