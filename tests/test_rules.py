@@ -262,3 +262,18 @@ def test_jdbc_partitions_cover_the_range_once():
         b = dt.date(hi // 10000, hi // 100 % 100, hi % 100)
         days += [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
     assert len(days) == len(set(days)) == (dt.date(2024, 12, 31) - dt.date(2023, 1, 1)).days + 1
+
+
+def test_rate_scorecard_texts(spark):
+    from tillsight.operators import rates
+
+    rows = spark.createDataFrame(
+        [("all", d("2024-03-08"), "today", "queso", 12.345, 11.145, 1.2),
+         ("all", d("2024-03-08"), "week", "gde", 0.125, 0.126, -0.001),
+         ("all", d("2024-03-08"), "month", "cambio", 150.0, 150.0, 0.0)],
+        "store string, anchor date, pair string, rate string, current double, previous double, diff double",
+    )
+    got = {r["rate"]: (r["value_text"], r["change_text"], r["baseline"]) for r in rates.rate_scorecard_labels(rows).collect()}
+    assert got["queso"] == (f"{12.345:.2f}%", "+1.20%", "vs per. anterior")
+    assert got["gde"] == (f"{0.125:.2f}%", f"{-0.001:+.2f}%", "vs per. anterior")
+    assert got["cambio"] == ("150.00%", "+0.00%", "vs per. anterior")

@@ -232,6 +232,11 @@ def upsell_rate_report(spark: SparkSession, root: str, anchors=None) -> DataFram
     )
 
 
+def rate_scorecard_labels(spark: SparkSession, root: str, anchors=None) -> DataFrame:
+    """Display texts of the upsell-rate scorecard: values, changes in points, baseline."""
+    return rates.rate_scorecard_labels(upsell_rate_report(spark, root, anchors))
+
+
 def store_range_summary(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """All stores over a date range: sales, orders, ticket and the four rates."""
     t = Tables(spark, root)
