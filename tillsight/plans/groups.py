@@ -63,8 +63,8 @@ def report_groups(stores: DataFrame) -> DataFrame:
 
 
 def anchor_literals(anchors: Iterable[dt.date]) -> Column:
-    """Literal array of anchor dates."""
-    return F.array(*[F.lit(a).cast("date") for a in sorted(set(anchors))])
+    """Literal array of anchor dates (one SQL expression)."""
+    return F.expr("array(" + ", ".join(f"DATE'{a.isoformat()}'" for a in sorted(set(anchors))) + ")")
 
 
 def anchored_groups(stores: DataFrame, anchors: Iterable[dt.date]) -> DataFrame:
