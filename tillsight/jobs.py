@@ -355,6 +355,9 @@ def label_registers(spark: SparkSession, root: str) -> DataFrame:
     return registers.label_registers(t.daily_metrics_by_session, t.dim_pos_session)
 
 
+_REGISTER_ROWS: dict[tuple, tuple] = {}
+
+
 def _register_inputs(spark, root, anchors):
     """Register rows of every group, anchor and period, written once.
 
@@ -363,11 +366,29 @@ def _register_inputs(spark, root, anchors):
     into its own recomputation of the whole pipeline. The rows are already
     aggregated (groups x anchors x periods x registers), so the table written
     to the shared folder is small and also cuts the lineage.
+
+    The written table is reused by later register sections of the same
+    session while the three input tables are unchanged (same modification
+    times) and the anchors are the same, so a dashboard asking for the
+    table, donuts, matrix and summary computes the register rows once.
     """
     t = Tables(spark, root)
     anchors = _anchors(spark, root, anchors)
+    targets = anchored_groups(t.unified_restaurant_map, anchors)
+    inputs = ("daily_metrics_by_session", "dim_pos_session", "unified_restaurant_map")
+    key = None
+    if not is_jdbc(root):
+        key = (spark.sparkContext.applicationId, root, tuple(anchors),
+               tuple(_modified(spark, table_path(root, name)) for name in inputs))
+        if key in _REGISTER_ROWS:
+            path, schema = _REGISTER_ROWS[key]
+            return spark.read.schema(schema).parquet(path), targets
     sales = registers.register_sales(t.daily_metrics_by_session, t.dim_pos_session, t.unified_restaurant_map, anchors)
-    return stored.materialize(sales, "register_rows"), anchored_groups(t.unified_restaurant_map, anchors)
+    path = fresh_dir(spark, "register_rows")
+    written = stored.write_table(sales, path)
+    if key is not None:
+        _REGISTER_ROWS[key] = (path, sales.schema)
+    return written, targets
 
 
 def register_sales(spark: SparkSession, root: str, anchors=None) -> DataFrame:

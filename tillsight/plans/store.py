@@ -52,7 +52,10 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     """
     from tillsight.session import fresh_dir
 
-    spark = df.sparkSession
-    path = fresh_dir(spark, job)
+    return write_table(df, fresh_dir(df.sparkSession, job))
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet at ``path`` (a new folder) and return it read back."""
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
