@@ -107,9 +107,11 @@ def test_stream_equals_batch_after_replays_and_restarts(spark, odd, scratch):
         shutil.copy(part, os.path.join(source, f"changes-{i:02d}.parquet"))
         if i % 2 == 1 or i == len(parts) - 1:
             refresher, _ = refresh_kpis(spark, source, t.daily_metrics, t.unified_restaurant_map, anchors, state,
-                                        files_per_batch=1)
+                                        files_per_batch=1, compact_every=2)
     want = kpis.daily_kpi_report(changes.merge_changes(t.daily_metrics, feed), t.unified_restaurant_map, anchors)
     assert _rows(refresher.result()) == _rows(want)
+    assert refresher._base() >= 1
+    assert _rows(refresher.current()) == _rows(changes.merge_changes(t.daily_metrics, feed))
 
 
 def test_every_request_is_answered_once(spark, odd, scratch):

@@ -8,6 +8,9 @@ State lives in one folder:
 * ``reports/``: the daily KPI report of the watched anchors, partitioned by
   anchor (see :mod:`tillsight.plans.store`).
 * ``stream/``: the streaming checkpoint (source offsets and committed batches).
+* ``base-<batch>/``: every ``compact_every`` batches, the snapshot with all
+  batches up to ``<batch>`` folded in; later batches merge onto the latest
+  complete base, so the work per batch does not grow with the stream's age.
 
 Each micro-batch appends to the log, finds the watched anchors whose compared
 periods contain a changed day, recomputes those anchors over the snapshot
@@ -35,7 +38,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 #: Layout version of the refresh state; a state folder written in another
 #: layout is never resumed.
-STATE_FORMAT = "kpi-refresh-v1"
+STATE_FORMAT = "kpi-refresh-v2"
 
 REPORT_SCHEMA = (
     "store string, anchor date, pair string, metric string, current decimal(20,2), "
@@ -68,7 +71,15 @@ def affected_anchors(changed: DataFrame, anchors: list[dt.date]) -> list[dt.date
 class KpiRefresher:
     """Recomputes and stores the KPI report for the anchors a change touches."""
 
-    def __init__(self, spark: SparkSession, snapshot: DataFrame, stores: DataFrame, anchors: Iterable[dt.date], state: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        snapshot: DataFrame,
+        stores: DataFrame,
+        anchors: Iterable[dt.date],
+        state: str,
+        compact_every: int = 50,
+    ):
         self.spark = spark
         self.snapshot = snapshot
         self.stores = stores
@@ -76,15 +87,53 @@ class KpiRefresher:
         self.state = state.rstrip("/")
         self.log_path = f"{self.state}/log"
         self.reports_path = f"{self.state}/reports"
+        self.compact_every = compact_every
 
-    def log(self) -> DataFrame:
+    def log(self, after: int = -1, upto: int | None = None) -> DataFrame:
+        """Logged change rows of batches ``after < batch <= upto``."""
         schema = StructType(SCHEMAS["daily_metrics_changes"].fields + [StructField("batch", LongType())])
         if not exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], schema).select(*COLUMNS)
-        return self.spark.read.schema(schema).parquet(self.log_path).select(*COLUMNS)
+        rows = self.spark.read.schema(schema).parquet(self.log_path).where(F.col("batch") > after)
+        if upto is not None:
+            rows = rows.where(F.col("batch") <= upto)
+        return rows.select(*COLUMNS)
+
+    def _base(self) -> int:
+        """Last batch folded into a complete base snapshot, or -1."""
+        done = [b for b in self._bases() if exists(self.spark, f"{self.state}/base-{b}/_SUCCESS")]
+        return max(done, default=-1)
+
+    def _bases(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.state)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(root)]
+        return [int(n[5:]) for n in names if n.startswith("base-") and n[5:].isdigit()]
+
+    def _snapshot_at(self, base: int) -> DataFrame:
+        if base < 0:
+            return self.snapshot
+        return self.spark.read.schema(SCHEMAS["daily_metrics"]).parquet(f"{self.state}/base-{base}")
 
     def current(self) -> DataFrame:
-        return merge_changes(self.snapshot, self.log())
+        """Current daily_metrics: the latest base snapshot merged with the
+        batches logged after it."""
+        base = self._base()
+        return merge_changes(self._snapshot_at(base), self.log(after=base))
+
+    def compact(self, upto: int) -> None:
+        """Fold every logged batch up to ``upto`` into a new base snapshot.
+
+        The base is complete only once its ``_SUCCESS`` marker exists, so a
+        failure midway leaves the previous base in use. Folding is a
+        latest-version merge, so reprocessing a folded batch changes nothing.
+        """
+        base = self._base()
+        merged = merge_changes(self._snapshot_at(base), self.log(after=base, upto=upto))
+        merged.write.mode("overwrite").parquet(f"{self.state}/base-{upto}")
 
     def rewrite(self, anchors: list[dt.date]) -> None:
         if anchors:
@@ -109,6 +158,8 @@ class KpiRefresher:
             return
         changed = self.spark.read.schema(SCHEMAS["daily_metrics_changes"]).parquet(logged)
         self.rewrite(affected_anchors(changed, self.anchors))
+        if batch_id - self._base() >= self.compact_every:
+            self.compact(batch_id)
 
     def result(self) -> DataFrame:
         report = read_by_anchor(self.spark, self.reports_path, _report_schema(self.spark))
@@ -137,6 +188,7 @@ def refresh_kpis(
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "300 seconds",
+    compact_every: int = 50,
 ):
     """Run the refresh stream over the change files at ``changes_path``.
 
@@ -145,7 +197,7 @@ def refresh_kpis(
     Returns the refresher (its :meth:`KpiRefresher.result` reads the stored
     reports) and the streaming query.
     """
-    refresher = KpiRefresher(spark, snapshot, stores, anchors, state)
+    refresher = KpiRefresher(spark, snapshot, stores, anchors, state, compact_every)
     refresher.initialize()
     reader = spark.readStream.schema(SCHEMAS["daily_metrics_changes"])
     if files_per_batch:
