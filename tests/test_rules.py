@@ -277,3 +277,29 @@ def test_rate_scorecard_texts(spark):
     assert got["queso"] == (f"{12.345:.2f}%", "+1.20%", "vs per. anterior")
     assert got["gde"] == (f"{0.125:.2f}%", f"{-0.001:+.2f}%", "vs per. anterior")
     assert got["cambio"] == ("150.00%", "+0.00%", "vs per. anterior")
+
+
+def test_range_blocks_cover_random_ranges(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    days = st.dates(min_value=dt.date(2020, 1, 1), max_value=dt.date(2026, 12, 31))
+
+    @settings(max_examples=5, deadline=None, derandomize=True)
+    @given(st.lists(st.tuples(days, days), min_size=20, max_size=40))
+    def check(pairs):
+        df = spark.createDataFrame(pairs, "s date, e date")
+        for r in df.select("s", "e", periods.range_blocks("s", "e").alias("b")).collect():
+            covered = []
+            for block in r["b"]:
+                if block["grain"] == "day":
+                    covered.append(block["start"])
+                else:
+                    start = block["start"]
+                    assert start.day == 1
+                    nxt = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+                    covered += [start + dt.timedelta(days=i) for i in range((nxt - start).days)]
+            want = [r["s"] + dt.timedelta(days=i) for i in range((r["e"] - r["s"]).days + 1)]
+            assert sorted(covered) == want
+
+    check()
