@@ -26,7 +26,9 @@ def read_table(spark: SparkSession, root: str, name: str, properties: dict | Non
     database query, by the optimizer.
     """
     if is_jdbc(root):
-        return read_jdbc_table(spark, root, name, properties or {})
+        properties = properties or {}
+        date_range = jdbc_date_range(spark, root, name, properties) if "date_id" in SCHEMAS[name].fieldNames() else None
+        return read_jdbc_table(spark, root, name, properties, date_range)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -50,6 +52,17 @@ def date_predicates(lo: int, hi: int, parts: int, column: str = "date_id") -> li
     return out
 
 
+def jdbc_date_range(spark: SparkSession, url: str, name: str, properties: dict) -> tuple[int, int] | None:
+    """Smallest and largest ``date_id`` of a database table, from one small query
+    the database answers (two scalars come back), or None when it is empty."""
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN(date_id) AS lo, MAX(date_id) AS hi FROM {name}) bounds", properties=properties
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        return None
+    return int(bounds["lo"]), int(bounds["hi"])
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -61,13 +74,15 @@ def read_jdbc_table(
     """A table from a relational source (the warehouse database) over JDBC.
 
     Fact tables are read in ``parts`` parallel partitions, one ``date_id`` range
-    each, when ``date_range`` is given; dimensions are read in one query. The
+    each, when ``date_range`` is given; dimensions are read in one query. Rows
+    with a NULL ``date_id`` fall in no range, so a last partition reads them. The
     result is cast to the declared schema, so operators see the same types as
     from parquet.
     """
     schema = SCHEMAS[name]
     if date_range is not None and "date_id" in schema.fieldNames():
-        df = spark.read.jdbc(url, name, predicates=date_predicates(*date_range, parts), properties=properties)
+        predicates = date_predicates(*date_range, parts) + ["date_id IS NULL"]
+        df = spark.read.jdbc(url, name, predicates=predicates, properties=properties)
     else:
         df = spark.read.jdbc(url, name, properties=properties)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields if f.name in df.columns])
