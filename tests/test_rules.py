@@ -303,3 +303,29 @@ def test_range_blocks_cover_random_ranges(spark):
             assert sorted(covered) == want
 
     check()
+
+
+def test_jdbc_reads_are_partitioned_by_date(spark, small, monkeypatch):
+    from pyspark.sql import readwriter
+
+    from tillsight.sources import tables
+
+    calls = []
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
+                  predicates=None, properties=None):
+        calls.append((table, predicates))
+        if table.startswith("(SELECT MIN(date_id)"):
+            name = table.split("FROM ")[1].split(")")[0]
+            return tables.read_table(spark, small, name).selectExpr("min(date_id) AS lo", "max(date_id) AS hi")
+        return tables.read_table(spark, small, table)
+
+    monkeypatch.setattr(readwriter.DataFrameReader, "jdbc", fake_jdbc)
+    # The URL is made up for the test; no connection is opened.
+    got = tables.read_table(spark, "jdbc:postgresql://warehouse/sales", "daily_metrics", {"user": "reader"})
+    assert got.schema == tables.SCHEMAS["daily_metrics"]
+    assert got.count() == tables.read_table(spark, small, "daily_metrics").count()
+    predicates = calls[-1][1]
+    assert predicates[-1] == "date_id IS NULL" and len(predicates) > 2
+    dims = tables.read_table(spark, "jdbc:postgresql://warehouse/sales", "dim_product", {})
+    assert calls[-1] == ("dim_product", None) and dims.schema == tables.SCHEMAS["dim_product"]
