@@ -167,3 +167,27 @@ def test_reprocessed_batch_changes_nothing(spark, odd, scratch):
     assert _rows(refresher.result()) == once
     want = kpis.daily_kpi_report(changes.merge_changes(t.daily_metrics, batch), t.unified_restaurant_map, anchors)
     assert once == _rows(want)
+
+
+def test_numeric_resorts_match_a_plain_sort(spark, odd):
+    t = Tables(spark, odd)
+    report = products.product_mix_report(
+        t.product_mix_daily, t.dim_product, t.unified_restaurant_map, dt.date(2024, 1, 1), dt.date(2024, 6, 30)
+    ).where("store = 'all'")
+    rows = report.collect()
+
+    def text(v):
+        return (v is not None, v or "")
+
+    for column in ("units", "revenue", "share"):
+        for ascending in (True, False):
+            got = [
+                (r["product"], r["category"], r["is_total"])
+                for r in products.sort_product_mix(report, column, ascending).orderBy("position").collect()
+            ]
+            sign = 1 if ascending else -1
+            want = sorted(
+                rows,
+                key=lambda r: (r["is_total"], sign * float(r[column] or 0), text(r["product"]), text(r["category"])),
+            )
+            assert got == [(r["product"], r["category"], r["is_total"]) for r in want], (column, ascending)
