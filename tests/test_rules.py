@@ -329,3 +329,17 @@ def test_jdbc_reads_are_partitioned_by_date(spark, small, monkeypatch):
     assert predicates[-1] == "date_id IS NULL" and len(predicates) > 2
     dims = tables.read_table(spark, "jdbc:postgresql://warehouse/sales", "dim_product", {})
     assert calls[-1] == ("dim_product", None) and dims.schema == tables.SCHEMAS["dim_product"]
+
+
+def test_text_resort_follows_spanish_order(spark):
+    # Product names are made up for the test.
+    names = ["Ñandú", "nube", "Arco", "árbol", "abeja", "Zeta"]
+    report = spark.createDataFrame(
+        [("all", n, "x", False, 1, money(i + 1), 1.0) for i, n in enumerate(names)]
+        + [("all", "** TOTAL **", "", True, 6, money(21), 100.0)],
+        "store string, product string, category string, is_total boolean, units bigint, revenue decimal(20,2), share double",
+    )
+    ordered = [r["product"] for r in products.sort_product_mix(report, "product", True).orderBy("position").collect()]
+    assert ordered == ["abeja", "árbol", "Arco", "nube", "Ñandú", "Zeta", "** TOTAL **"]
+    backwards = [r["product"] for r in products.sort_product_mix(report, "product", False).orderBy("position").collect()]
+    assert backwards == ["Zeta", "Ñandú", "nube", "Arco", "árbol", "abeja", "** TOTAL **"]
