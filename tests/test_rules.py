@@ -343,3 +343,21 @@ def test_text_resort_follows_spanish_order(spark):
     assert ordered == ["abeja", "árbol", "Arco", "nube", "Ñandú", "Zeta", "** TOTAL **"]
     backwards = [r["product"] for r in products.sort_product_mix(report, "product", False).orderBy("position").collect()]
     assert backwards == ["Zeta", "Ñandú", "nube", "Arco", "árbol", "abeja", "** TOTAL **"]
+
+
+def test_integer_half_even_matches_decimal_rounding(spark):
+    import decimal
+    import random
+
+    from tillsight.functions.numbers import integer_half_even
+
+    rng = random.Random(11)
+    pairs = [(rng.randrange(0, 10**12), rng.randrange(1, 10**6)) for _ in range(300)]
+    pairs += [(5, 2), (7, 2), (15, 10), (25, 10), (0, 3), (10**20 + 5, 10)]
+    df = spark.createDataFrame([(decimal.Decimal(n), decimal.Decimal(d)) for n, d in pairs], "n decimal(38,0), d decimal(38,0)")
+    got = [r[0] for r in df.select(integer_half_even("n", "d")).collect()]
+    want = [
+        int((decimal.Decimal(n) / decimal.Decimal(d)).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_EVEN))
+        for n, d in pairs
+    ]
+    assert got == want

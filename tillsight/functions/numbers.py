@@ -73,10 +73,13 @@ def integer_half_even(num: str, den: str) -> Column:
     and ``den > 0`` (names of DECIMAL(38,0) or integer columns).
 
     Decimal division keeps only a few places at this width, which can move a
-    value that sits just below a rounding tie onto it; integer division with
-    the remainder decides ties exactly.
+    value that sits just below a rounding tie onto it; the exact remainder
+    decides ties instead. The quotient is computed in DECIMAL(38,0), so a
+    result too large for it fails under ANSI mode rather than wrapping.
     """
-    q = F.expr(f"`{num}` div `{den}`")
-    r = F.col(num) - q * F.col(den)
-    bump = (r * 2 > F.col(den)) | ((r * 2 == F.col(den)) & (q % 2 == 1))
-    return q + F.when(bump, F.lit(1)).otherwise(F.lit(0))
+    whole = "decimal(38,0)"
+    n, d = F.col(num).cast(whole), F.col(den).cast(whole)
+    r = (n % d).cast(whole)
+    q = ((n - r) / d).cast(whole)
+    bump = (r * 2 > d) | ((r * 2 == d) & (q % 2 == 1))
+    return (q + F.when(bump, F.lit(1)).otherwise(F.lit(0))).cast(whole)
