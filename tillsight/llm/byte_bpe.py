@@ -30,8 +30,8 @@ PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 FOLD_BYTES = 200
 #: Text bytes whose distinct segments are encoded together.
 BLOCK_BYTES = 32 << 20
-#: Buckets of the rank map, a prime; a pair of ids is looked up in one of them.
-BUCKETS = 99991
+#: Bits of a rank in the rank table; larger vocabularies are refused.
+RANK_BITS = 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,26 +40,53 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
 
 
-def _rank_map(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
-    """Pairs of ids to the rank of their concatenation, as a constant: an array of small maps."""
-    buckets: list[dict[int, int]] = [{} for _ in range(BUCKETS)]
+def _constant(spark: SparkSession, value: pa.Array) -> Column:
+    """The one value of ``value`` as a constant, computed before the query runs.
+
+    An array built from literals would be built anew in every lambda call.
+    """
+    return spark.createDataFrame(pa.table({"value": value})).scalar()
+
+
+def _rank_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of ids whose concatenation has a rank, as a table that one access reads.
+
+    The pairs of each left id form a row of a sparse matrix. The rows are laid
+    over each other, shifted so that no two entries meet: the entry of a pair
+    is at ``shift[left] + right``. It holds left id and rank (``RANK_BITS``).
+    """
+    rows: dict[int, dict[int, int]] = {}
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                pair = (left << 31) + right
-                buckets[pair % BUCKETS][pair] = rank
-    kind = pa.list_(pa.map_(pa.int64(), pa.int64()))
-    return spark.createDataFrame(pa.table({"ranks": pa.array([[list(b.items()) for b in buckets]], kind)})).scalar()
-
-
-def _fold(word: str, ranks: str) -> str:
-    """SQL for the ids of ``word`` (a string): bytes first, then merge by merge."""
-    pair = "(shiftleft(x, 31) + get(ids, i + 1))"
-    best = f"array_min(transform(ids, (x, i) -> get({ranks}, cast({pair} % {BUCKETS} as int))[{pair}] * 1048576 + i))"
-    at = "cast(b % 1048576 as int)"
-    merged = f"concat(slice(ids, 1, {at}), array(b div 1048576), slice(ids, {at} + 3, size(ids)))"
-    step = f"transform(array({best}), b -> if(b is null, ids, {merged}))[0]"
+                rows.setdefault(left, {})[right] = rank
+    ids = max(ranks.values()) + 1
+    room = 8 * ids + 4 * sum(map(len, rows.values()))
+    table, shift = np.full(room + ids, 1 << 62, np.int64), np.zeros(ids, np.int32)
+    random = np.random.default_rng(0)
+    for left, row in sorted(rows.items(), key=lambda r: -len(r[1])):
+        right = np.fromiter(row, np.int64, len(row))
+        at = int(random.integers(room))
+        while (table[right + at] != 1 << 62).any():
+            at = int(random.integers(room))
+        shift[left] = at
+        table[right + at] = (left << RANK_BITS) + np.fromiter(row.values(), np.int64, len(row))
+    return table, shift
+
+
+def _fold(word: str) -> str:
+    """SQL for the ids of ``word`` (a string): bytes first, then merge by merge, the lowest rank first.
+
+    Subtracting the left id from a table entry leaves the rank, or a number
+    beyond all ranks where the entry is of another pair. Rank and position
+    share one long, so the smallest is the leftmost merge of the lowest rank.
+    """
+    entry = f"get(ranks, get(shifts, x) + get(ids, i + 1)) - shiftleft(bigint(x), {RANK_BITS})"
+    best = f"array_min(transform(ids, (x, i) -> shiftleft(({entry}) & {(1 << 52) - 1}L, 10) + i))"
+    none = f"{1 << RANK_BITS + 10}L"
+    merged = "transform(ids, (x, i) -> if(i = (b & 1023L), int(shiftright(b, 10)), if(i = (b & 1023L) + 1, null, x)))"
+    step = f"transform(array({best}), b -> if(coalesce(b, {none}) >= {none}, ids, filter({merged}, x -> x is not null)))[0]"
     start = f"transform(split(decode(cast({word} as binary), 'ISO-8859-1'), ''), c -> get(first_ids, ascii(c)))"
     return f"transform(array({start}), s -> aggregate(slice(s, 2, size(s)), s, (ids, _) -> {step}))[0]"
 
@@ -69,6 +96,8 @@ def encode(docs: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> Dat
 
     A null or empty text has no ids. ``ranks`` must hold every single byte.
     """
+    if max(ranks.values()) >= 1 << RANK_BITS:
+        raise ValueError(f"ranks must be below {1 << RANK_BITS}")
     spark = docs.sparkSession
     key_type = docs.schema[key].dataType
 
@@ -112,15 +141,19 @@ def encode(docs: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> Dat
     kind = key_type.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     blocks = rows.mapInArrow(pack, f"keys array<{kind}>, first binary, codes binary, words array<string>")
-    first_ids = F.array(*[F.lit(ranks[bytes([b])]).cast("long") for b in range(256)])
+    table, shift = _rank_table(ranks)
+    constants = {
+        "ranks": pa.array([table], pa.list_(pa.int64())),
+        "shifts": pa.array([shift], pa.list_(pa.int32())),
+        "first_ids": pa.array([[ranks[bytes([b])] for b in range(256)]], pa.list_(pa.int32())),
+    }
     pattern = PATTERN.replace("\\", "\\\\").replace("'", "\\'")
     ids = (
         f"transform(words, w -> if(octet_length(w) > {FOLD_BYTES}, null, "
-        f"flatten(transform(regexp_extract_all(w, '{pattern}', 0), m -> {_fold('m', 'ranks')}))))"
+        f"flatten(transform(regexp_extract_all(w, '{pattern}', 0), m -> {_fold('m')}))))"
     )
     done = (
-        blocks.withColumn("ranks", _rank_map(spark, ranks))
-        .withColumn("first_ids", first_ids)
+        blocks.withColumns({name: _constant(spark, value) for name, value in constants.items()})
         .select("keys", "first", "codes", F.expr(ids).alias("encoded"), F.expr(f"filter(words, w -> octet_length(w) > {FOLD_BYTES})").alias("long"))
     )
     return done.mapInArrow(unpack, f"key {kind}, token_ids array<int>").withColumnRenamed("key", key)
@@ -151,8 +184,7 @@ def decode(tokens: DataFrame, ids: str, ranks: dict[bytes, int], into: str = "de
     pieces: list[str] = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece.decode("iso-8859-1")
-    table = pa.table({"pieces": pa.array([pieces], pa.list_(pa.string()))})
-    with_pieces = tokens.withColumn("__pieces", tokens.sparkSession.createDataFrame(table).scalar())
+    with_pieces = tokens.withColumn("__pieces", _constant(tokens.sparkSession, pa.array([pieces], pa.list_(pa.string()))))
     joined = F.expr(f"encode(array_join(transform(`{ids}`, i -> get(__pieces, i)), ''), 'ISO-8859-1')")
     return with_pieces.withColumn(into, joined).drop("__pieces")
 

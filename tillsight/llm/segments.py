@@ -1,11 +1,13 @@
 """Texts cut into segments that byte-level BPE encodes independently.
 
 A byte-level tokenizer first splits a text into words, numbers, marks and white
-space, and no such piece holds a space before another character unless it
-begins with that space. So a text may be cut before such spaces, and before
-white space that follows a visible ASCII character: encoding the segments one
-by one gives the same ids as encoding the text. Texts repeat most segments, so
-encoding each distinct one of a batch once saves most of the work.
+space, and encodes these pieces one by one. No piece holds a space before a
+visible character unless it begins with that space, a letter before a mark, or
+a visible character before white space, and a line break between two visible
+characters is a piece of its own. So a text may be cut at these places:
+encoding the segments gives the same ids as encoding the text. Texts repeat
+most segments, so encoding each distinct one of a batch once saves most of the
+work.
 """
 
 from __future__ import annotations
@@ -21,6 +23,14 @@ from tillsight.llm.shared import text_bytes
 #: of characters in blocks that hold no white space.
 _AFTER_SPACE = np.zeros(256, bool)
 _AFTER_SPACE[0x21:0x7F] = _AFTER_SPACE[0xC3:0xE1] = _AFTER_SPACE[0xE4:] = True
+_VISIBLE = np.zeros(256, bool)
+_VISIBLE[0x21:0x7F] = True
+_LETTER = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
+_MARK = np.array([_VISIBLE[b] and not chr(b).isalnum() for b in range(256)])
+#: Second bytes, after 0xC3, of the letters in that block (all but the signs for times and divided by).
+_LATIN = np.zeros(256, bool)
+_LATIN[0x80:0xC0] = True
+_LATIN[[0x97, 0xB7]] = False
 
 
 def segment(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -30,8 +40,13 @@ def segment(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero(data[:-1] == 0x20)
     cut[spaces[_AFTER_SPACE[data[spaces + 1]]]] = True
     breaks = np.flatnonzero((data[1:] >= 9) & (data[1:] <= 13)) + 1
-    before = data[breaks - 1]
-    cut[breaks[(before > 0x20) & (before < 0x7F)]] = True
+    breaks = breaks[_VISIBLE[data[breaks - 1]]]
+    cut[breaks] = True
+    breaks = breaks[breaks + 1 < len(data)] + 1
+    cut[breaks[_VISIBLE[data[breaks]]]] = True
+    marks = np.flatnonzero(_MARK[data[1:]]) + 1
+    before = data[marks - 1]
+    cut[marks[_LETTER[before] | (_LATIN[before] & (data[marks - 2] == 0xC3) & (marks > 1))]] = True
     cut[starts] = True
     at = np.flatnonzero(cut)
     if not len(data):
