@@ -19,7 +19,7 @@ from tillsight.llm.shared import written
 #: large conversation, are split into.
 RANGES = 1024
 #: Introductions of a quotation, which are neither own words nor quoted ones.
-INTRODUCTION = r"(?i)^(on|am|le|el)\b.*(wrote|schrieb|écrit|escribió).*:$"
+INTRODUCTION = r"(?i)^(on|am|le|el)\b.*(wrote|schrieb|écrit|escribió).*:$".replace("\\", "\\\\")  # for SQL text
 
 
 def _parsed(text: str) -> str:
@@ -63,7 +63,7 @@ def link_quotations(messages: DataFrame, key: str = "message_id", text: str = "t
     own = "array_join(filter(split(text, '\\\\r\\\\n|\\\\r|\\\\n'), l -> not l rlike '^\\\\s?>' and not trim(l) rlike '" + INTRODUCTION + "'), '\\n')"
     parsed = written(
         rows.withColumn("lines", F.expr(_parsed("text"))).select(
-            "id", F.trim(F.expr(own)).alias("text"),
+            "id", F.btrim(F.expr(own), F.lit(" \t\r\n")).alias("text"),
             F.expr(f"sha2({_whole('lines', 0)}, 256)").alias("message"),
             F.expr(f"if(exists(lines, l -> l.level > 0), sha2({_whole('filter(lines, l -> l.level > 0)', 1)}, 256), null)").alias("quotation"),
             F.expr(f"array_distinct(transform({_passages(0)}, p -> sha2(p, 256)))").alias("passages"),
