@@ -32,3 +32,13 @@ def test_product_scan_reads_only_needed_columns(spark, small):
     plan = _plan(jobs.product_mix_report(spark, small))
     scan = [line for line in plan.splitlines() if "product_mix_daily" in line][0]
     assert "ReadSchema: struct<date_id:int,unified_team_sk:string,product_sk_n:string,cantidad" in scan
+
+
+@pytest.mark.parametrize("name, fact", [("daily_kpi_report", "daily_metrics"), ("product_mix_report", "product_mix_daily"),
+                                        ("hourly_curve_report", "sales_by_hour"), ("daypart_report", "sales_by_hour"),
+                                        ("principal_day_kpis", "daily_metrics")])
+def test_facts_are_scanned_once(spark, small, name, fact):
+    df = getattr(jobs, name)(spark, small)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert len([line for line in final.splitlines() if "FileScan" in line and f"/{fact}.parquet" in line]) == 1

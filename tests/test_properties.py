@@ -128,7 +128,7 @@ def test_every_request_is_answered_once(spark, odd, scratch):
             expected = {
                 "daily": {"kpis", "secondary_metrics", "delivery_metrics", "charts"},
                 "ventas": {"kpis", "secondary_metrics", "delivery_metrics", "charts"},
-                "salesbyregister": {"table", "category_donuts", "summary"},
+                "salesbyregister": {"chart_main", "table", "category_donuts", "summary"},
                 "productmix": {"table"},
                 "hours": {"chart", "periods_table"},
             }[r["endpoint"]]
@@ -169,6 +169,24 @@ def test_reprocessed_batch_changes_nothing(spark, odd, scratch):
     assert once == _rows(want)
 
 
+def test_added_anchor_and_interrupted_first_write_are_served(spark, odd, scratch):
+    from tillsight.streaming.refresh import KpiRefresher
+
+    t = Tables(spark, odd)
+    anchors, state = [dt.date(2024, 12, 24), dt.date(2024, 11, 30)], os.path.join(scratch, "state")
+    # What an interrupted first write leaves: the folder without an anchor in it.
+    os.makedirs(os.path.join(state, "reports", "_temporary"))
+    for watched in (anchors[:1], anchors):
+        refresher = KpiRefresher(spark, t.daily_metrics, t.unified_restaurant_map, watched, state)
+        refresher.initialize()
+        assert _rows(refresher.result()) == _rows(kpis.daily_kpi_report(t.daily_metrics, t.unified_restaurant_map, watched))
+
+
+def test_documents_of_other_anchors_do_not_return(spark, small):
+    for anchor in (dt.date(2024, 5, 31), dt.date(2024, 6, 30)):
+        assert {r["anchor"] for r in jobs.report_documents(spark, small, anchors=[anchor]).select("anchor").distinct().collect()} == {anchor}
+
+
 def test_numeric_resorts_match_a_plain_sort(spark, odd):
     t = Tables(spark, odd)
     report = products.product_mix_report(

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import d, money, table
@@ -252,16 +253,39 @@ def test_range_blocks_cover_ranges_exactly(spark):
 
 
 def test_jdbc_partitions_cover_the_range_once():
+    import duckdb
+
     from tillsight.sources.tables import date_predicates
 
-    preds = date_predicates(20230101, 20241231, 7)
-    bounds = [tuple(int(x) for x in p.split("BETWEEN ")[1].split(" AND ")) for p in preds]
-    days = []
-    for lo, hi in bounds:
-        a = dt.date(lo // 10000, lo // 100 % 100, lo % 100)
-        b = dt.date(hi // 10000, hi // 100 % 100, hi % 100)
-        days += [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
-    assert len(days) == len(set(days)) == (dt.date(2024, 12, 31) - dt.date(2023, 1, 1)).days + 1
+    predicates = date_predicates(20230101, 20241231, 7)
+    assert len(predicates) == 7
+    # Numbers that are no dates, before, between and after the range, count as well.
+    for number in (0, 20221231, 20230101, 20240229, 20240230, 20240231, 20240301, 20241231, 20241299, 99999999):
+        hits = [duckdb.sql(f"SELECT {p.replace('date_id', str(number))}").fetchall()[0][0] for p in predicates]
+        assert sum(hits) == 1, number
+    assert date_predicates(20240230, 20240230, 4) == ["date_id IS NOT NULL"]
+
+
+def test_default_ranges_leave_out_no_dated_fact(spark, small):
+    from tillsight import jobs
+    from tillsight.functions.dates import id_to_date
+    from tillsight.sources.tables import Tables
+
+    for table in ("sales_by_hour", "product_mix_daily", "daily_payment_metrics"):
+        lo, hi = jobs.sales_span(spark, small, table)
+        days = Tables(spark, small).get(table).select(id_to_date("date_id").alias("d")).where("d is not null")
+        assert days.count() == days.where(F.col("d").between(lo, hi)).count()
+
+
+def test_work_folder_must_be_shared_on_a_cluster():
+    from types import SimpleNamespace
+
+    from tillsight.session import ensure_checkpoint_dir
+
+    nothing = SimpleNamespace(get=lambda key, default=None: default)
+    context = SimpleNamespace(master="spark://host:7077", getConf=lambda: nothing)
+    with pytest.raises(ValueError):
+        ensure_checkpoint_dir(SimpleNamespace(conf=nothing, sparkContext=context))
 
 
 def test_rate_scorecard_texts(spark):

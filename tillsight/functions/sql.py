@@ -61,12 +61,17 @@ def id_of(d: str) -> str:
     return f"CAST(strftime({d}, '%Y%m%d') AS INTEGER)"
 
 
-#: First and last real business day of daily_metrics.
-SPAN = f"""span AS (
+def span(*tables: str) -> str:
+    """First and last real business day of the given fact tables."""
+    days = " UNION ALL ".join(f"SELECT date_id FROM {t}" for t in tables)
+    return f"""span AS (
   SELECT min(d) AS lo, max(d) AS hi
-  FROM (SELECT {date_of('date_id')} AS d FROM daily_metrics WHERE date_id BETWEEN 10000101 AND 99991231)
+  FROM (SELECT {date_of('date_id')} AS d FROM ({days}) f WHERE date_id BETWEEN 10000101 AND 99991231)
 )"""
 
+
+SPAN = span("daily_metrics")
+
 #: Default anchors: the last day of every month of the span, and its last day.
 ANCHORS = f"""{SPAN},
 months AS (

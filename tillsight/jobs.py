@@ -6,7 +6,7 @@ Parameters have defaults derived from the data, so every job covers the
 whole tables when called with the folder alone:
 
 * anchors: the last day of every month in the sales span, and its last day;
-* date ranges: the whole sales span;
+* date ranges: every dated row of the fact tables that the job reads;
 * a single anchor: the last day of the span.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import id_to_date
+from tillsight.functions.sql import ANCHORS, span
 from tillsight.operators import (
     access,
     changes,
@@ -35,45 +36,29 @@ from tillsight.plans import store as stored
 from tillsight.plans.groups import anchored_groups, report_groups
 from tillsight.session import fresh_dir, work_dir
 from tillsight.sources import validate
-from tillsight.sources.tables import Tables, is_jdbc, table_path
+from tillsight.sources.tables import Tables, table_path
 from tillsight.streaming.refresh import REPORT_SCHEMA, STATE_FORMAT, refresh_kpis
 
 
 # ---------------------------------------------------------------- parameters
 
 
-_SPANS: dict[tuple[str, str, int], tuple[dt.date, dt.date]] = {}
+def _version(df: DataFrame) -> str:
+    """Names the files behind ``df``: another text when a file is added, removed or rewritten."""
+    if not df.inputFiles():
+        return "database"
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = df.select(F.xxhash64(file).alias("file")).distinct()
+    row = files.agg(F.count("*").alias("n"), F.sum(F.col("file").cast("decimal(38,0)")).alias("sum")).first()
+    return f"{row['n']}-{row['sum']}"
 
 
-def _modified(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(hpath).getModificationTime())
-
-
-def sales_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
-    """First and last real business day of daily_metrics.
-
-    One tiny aggregate, remembered per session and table version (the
-    table's modification time), so a run of several jobs scans it once.
-    """
-    if is_jdbc(root):
-        return _compute_span(spark, root)
-    key = (spark.sparkContext.applicationId, root, _modified(spark, table_path(root, "daily_metrics")))
-    if key not in _SPANS:
-        _SPANS[key] = _compute_span(spark, root)
-    return _SPANS[key]
-
-
-def _compute_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
-    row = (
-        Tables(spark, root)
-        .daily_metrics.select(id_to_date("date_id").alias("d"))
-        .agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-        .first()
-    )
-    return row["lo"], row["hi"]
+def sales_span(spark: SparkSession, root: str, *tables: str) -> tuple[dt.date, dt.date]:
+    """First and last real business day of the fact ``tables`` (by default daily_metrics)."""
+    t = Tables(spark, root)
+    spans = [t.get(name).select(id_to_date("date_id").alias("d")).agg(F.min("d"), F.max("d")).first() for name in tables or ("daily_metrics",)]
+    known = [tuple(s) for s in spans if s[0] is not None]
+    return min(lo for lo, _ in known), max(hi for _, hi in known)
 
 
 def month_end_anchors(spark: SparkSession, root: str) -> list[dt.date]:
@@ -92,10 +77,10 @@ def _anchors(spark, root, anchors):
     return list(anchors) if anchors is not None else month_end_anchors(spark, root)
 
 
-def _span(spark, root, start, end):
+def _span(spark, root, start, end, *tables):
     if start is not None and end is not None:
         return start, end
-    lo, hi = sales_span(spark, root)
+    lo, hi = sales_span(spark, root, *tables)
     return (start or lo), (end or hi)
 
 
@@ -173,7 +158,7 @@ def store_slice(spark: SparkSession, root: str, store: str | None = None) -> Dat
 
 def date_slice(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Hourly sales rows of one day or an inclusive range (default: the whole span)."""
-    start, end = _span(spark, root, start, end)
+    start, end = _span(spark, root, start, end, "sales_by_hour")
     return kpis.date_slice(Tables(spark, root).sales_by_hour, start, end)
 
 
@@ -255,7 +240,7 @@ def delivery_payments(spark: SparkSession, root: str) -> DataFrame:
 def delivery_by_channel(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Delivery sales net of VAT per channel over a date range, with totals."""
     t = Tables(spark, root)
-    start, end = _span(spark, root, start, end)
+    start, end = _span(spark, root, start, end, "daily_payment_metrics")
     return delivery.delivery_by_channel(t.daily_payment_metrics, t.unified_restaurant_map, start, end)
 
 
@@ -293,7 +278,7 @@ def label_products(spark: SparkSession, root: str) -> DataFrame:
 def product_mix_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Products making up revenue over a date range, with shares and a total."""
     t = Tables(spark, root)
-    start, end = _span(spark, root, start, end)
+    start, end = _span(spark, root, start, end, "product_mix_daily")
     return products.product_mix_report(t.product_mix_daily, t.dim_product, t.unified_restaurant_map, start, end)
 
 
@@ -325,14 +310,14 @@ def tag_dayparts(spark: SparkSession, root: str) -> DataFrame:
 def hourly_curve_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """The zero-filled 24-hour sales curve per store and all stores."""
     t = Tables(spark, root)
-    start, end = _span(spark, root, start, end)
+    start, end = _span(spark, root, start, end, "sales_by_hour")
     return hours.hourly_curve_report(t.sales_by_hour, t.unified_restaurant_map, start, end)
 
 
 def daypart_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Orders, revenue, daily average and share per daypart, with a total."""
     t = Tables(spark, root)
-    start, end = _span(spark, root, start, end)
+    start, end = _span(spark, root, start, end, "sales_by_hour")
     return hours.daypart_report(t.sales_by_hour, t.unified_restaurant_map, start, end)
 
 
@@ -355,9 +340,6 @@ def label_registers(spark: SparkSession, root: str) -> DataFrame:
     return registers.label_registers(t.daily_metrics_by_session, t.dim_pos_session)
 
 
-_REGISTER_ROWS: dict[tuple, tuple] = {}
-
-
 def _register_inputs(spark, root, anchors):
     """Register rows of every group, anchor and period, written once.
 
@@ -366,29 +348,12 @@ def _register_inputs(spark, root, anchors):
     into its own recomputation of the whole pipeline. The rows are already
     aggregated (groups x anchors x periods x registers), so the table written
     to the shared folder is small and also cuts the lineage.
-
-    The written table is reused by later register sections of the same
-    session while the three input tables are unchanged (same modification
-    times) and the anchors are the same, so a dashboard asking for the
-    table, donuts, matrix and summary computes the register rows once.
     """
     t = Tables(spark, root)
     anchors = _anchors(spark, root, anchors)
     targets = anchored_groups(t.unified_restaurant_map, anchors)
-    inputs = ("daily_metrics_by_session", "dim_pos_session", "unified_restaurant_map")
-    key = None
-    if not is_jdbc(root):
-        key = (spark.sparkContext.applicationId, root, tuple(anchors),
-               tuple(_modified(spark, table_path(root, name)) for name in inputs))
-        if key in _REGISTER_ROWS:
-            path, schema = _REGISTER_ROWS[key]
-            return spark.read.schema(schema).parquet(path), targets
     sales = registers.register_sales(t.daily_metrics_by_session, t.dim_pos_session, t.unified_restaurant_map, anchors)
-    path = fresh_dir(spark, "register_rows")
-    written = stored.write_table(sales, path)
-    if key is not None:
-        _REGISTER_ROWS[key] = (path, sales.schema)
-    return written, targets
+    return stored.materialize(sales, "register_rows"), targets
 
 
 def register_sales(spark: SparkSession, root: str, anchors=None) -> DataFrame:
@@ -445,8 +410,8 @@ def report_counts(spark: SparkSession, root: str, start=None, end=None, anchor=N
     """Real rows per report section and store: products and dayparts over
     ``start``-``end``, registers and categories on ``anchor``."""
     t = Tables(spark, root)
-    start, end = _span(spark, root, start, end)
-    anchor = anchor or sales_span(spark, root)[1]
+    start, end = _span(spark, root, start, end, "product_mix_daily", "sales_by_hour")
+    anchor = anchor or sales_span(spark, root, "daily_metrics_by_session")[1]
     stores = t.unified_restaurant_map
     mix = products.product_mix_report(t.product_mix_daily, t.dim_product, stores, start, end)
     parts = hours.daypart_report(t.sales_by_hour, stores, start, end)
@@ -496,11 +461,11 @@ def load_and_validate_tables(spark: SparkSession, root: str, out: str | None = N
 
 def upsert_daily_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the change feed into the snapshot and write the merged table to
-    ``out`` (default: a folder under the shared checkpoint folder keyed by the
-    input). Applying the same changes again gives the same table."""
+    ``out``, a new folder (default: one under the shared checkpoint folder).
+    Applying the same changes again gives the same table."""
     t = Tables(spark, root)
-    out = out or work_dir(spark, "merged_daily_metrics", root)
-    changes.merge_changes(t.daily_metrics, t.daily_metrics_changes).write.mode("overwrite").parquet(out)
+    out = out or fresh_dir(spark, "merged_daily_metrics")
+    changes.merge_changes(t.daily_metrics, t.daily_metrics_changes).write.parquet(out)
     return spark.read.schema(t.daily_metrics.schema).parquet(out)
 
 
@@ -522,10 +487,11 @@ def materialize_daily_kpis(spark: SparkSession, root: str, anchors=None, out: st
 
 def refresh_kpis_stream(spark: SparkSession, root: str, anchors=None, state: str | None = None) -> DataFrame:
     """Run the change-feed stream to the end of the available changes and return
-    the stored reports of the watched anchors."""
+    the stored reports of the watched anchors. The default state folder is keyed
+    by the snapshot's files, so a replaced snapshot starts anew."""
     t = Tables(spark, root)
     anchors = _anchors(spark, root, anchors)
-    state = state or work_dir(spark, "kpi_refresh", STATE_FORMAT, root, ",".join(a.isoformat() for a in anchors))
+    state = state or work_dir(spark, "kpi_refresh", STATE_FORMAT, root, _version(t.daily_metrics), ",".join(a.isoformat() for a in anchors))
     refresher, _ = refresh_kpis(
         spark, table_path(root, "daily_metrics_changes"), t.daily_metrics, t.unified_restaurant_map, anchors, state
     )
@@ -537,15 +503,15 @@ def refresh_kpis_stream(spark: SparkSession, root: str, anchors=None, state: str
 
 def report_documents(spark: SparkSession, root: str, anchors=None, out: str | None = None) -> DataFrame:
     """Daily-report JSON documents for every store and ``all`` per anchor, written
-    under ``out`` (default: a folder under the shared checkpoint folder keyed by
-    the input) partitioned by anchor."""
+    under ``out``, a new folder (default: one under the shared checkpoint folder),
+    partitioned by anchor."""
     from tillsight.plans import documents
 
     t = Tables(spark, root)
     docs = documents.report_documents(
         t.daily_metrics, t.upsell_metrics, t.daily_payment_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors)
     )
-    out = out or work_dir(spark, "report_documents", root)
+    out = out or fresh_dir(spark, "report_documents")
     documents.write_documents(docs, out, "anchor")
     written = spark.read.schema("value string, anchor date").text(out)
     return written.select(
@@ -554,7 +520,7 @@ def report_documents(spark: SparkSession, root: str, anchors=None, out: str | No
 
 
 def answer_report_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Answer every logged request with one JSON document, written under ``out``
+    """Answer every logged request with one JSON document, written under ``out``, a new folder,
     partitioned by endpoint; returns ``(request_id, endpoint, status, document)``."""
     from tillsight.plans import documents
 
@@ -563,7 +529,7 @@ def answer_report_requests(spark: SparkSession, root: str, out: str | None = Non
     # request parsing and the principal join from running per section.
     scoped = stored.materialize(requests.scoped_requests(t.report_requests, t.users), "scoped_requests")
     answers = documents.answer_requests(t, scoped)
-    out = out or work_dir(spark, "answered_requests", root)
+    out = out or fresh_dir(spark, "answered_requests")
     documents.write_documents(answers, out, "endpoint")
     written = spark.read.schema("value string, endpoint string").text(out)
     return written.select(
@@ -580,18 +546,17 @@ def answer_report_requests(spark: SparkSession, root: str, out: str | None = Non
 
 
 def _on_last_day(sql: str) -> str:
-    from tillsight.functions.sql import ANCHORS, SPAN
-
-    return sql.replace(ANCHORS, SPAN + ",\nanchors AS (SELECT hi AS anchor FROM span)")
+    return sql.replace(ANCHORS, span("daily_metrics_by_session") + ",\nanchors AS (SELECT hi AS anchor FROM span)")
 
 
+_COUNTED = span("product_mix_daily", "sales_by_hour")
 REPORT_COUNTS_SQL = f"""
 WITH groups AS (
   SELECT DISTINCT unified_team_sk AS store FROM unified_restaurant_map WHERE unified_team_sk IS NOT NULL
   UNION SELECT 'all'
 ),
-p AS (SELECT store, count(*) AS n FROM ({products.PRODUCT_MIX_REPORT_SQL}) x WHERE NOT is_total GROUP BY store),
-d AS (SELECT store, count(*) AS n FROM ({hours.DAYPART_REPORT_SQL}) x WHERE NOT is_total GROUP BY store),
+p AS (SELECT store, count(*) AS n FROM ({products.PRODUCT_MIX_REPORT_SQL.replace(span('product_mix_daily'), _COUNTED)}) x WHERE NOT is_total GROUP BY store),
+d AS (SELECT store, count(*) AS n FROM ({hours.DAYPART_REPORT_SQL.replace(span('sales_by_hour'), _COUNTED)}) x WHERE NOT is_total GROUP BY store),
 r AS (SELECT store, count(*) AS n FROM ({_on_last_day(registers.REGISTER_TABLE_REPORT_SQL)}) x GROUP BY store),
 c AS (SELECT store, count(*) AS n FROM ({_on_last_day(registers.REGISTER_CATEGORY_REPORT_SQL)}) x
       WHERE NOT is_total GROUP BY store)

@@ -24,18 +24,14 @@ def per_store(store: str = "unified_team_sk", out: str = "store") -> Column:
 def add_all(per_store_rows: DataFrame, keys: list[str], measures: list[str], store: str = "store") -> DataFrame:
     """Per-store aggregates plus the ``all`` group, summed from them.
 
-    Facts are aggregated once per store; the ``all`` rows are a second, much
-    smaller aggregation over those per-store rows (one row per store and key),
-    instead of a second pass over the facts. Every measure must add up across
-    stores (sums, counts, partial sums of a mean). A NULL per-store sum stays
-    out of the total, as it would in a sum over the facts.
+    Facts are aggregated once per store; each of those few rows then counts for
+    its store and for ``all`` in a second sum, so the facts are scanned once
+    whatever filters follow. Every measure must add up across stores (sums,
+    counts, partial sums of a mean). A NULL per-store sum stays out of the
+    total, as it would in a sum over the facts.
     """
-    everyone = (
-        per_store_rows.groupBy(*keys)
-        .agg(*[F.sum(m).alias(m) for m in measures])
-        .withColumn(store, F.lit(ALL))
-    )
-    return per_store_rows.unionByName(everyone.select(*per_store_rows.columns))
+    both = per_store_rows.withColumn(store, F.explode(F.array(F.col(store), F.lit(ALL))))
+    return both.groupBy(store, *keys).agg(*[F.sum(m).alias(m) for m in measures]).select(*per_store_rows.columns)
 
 
 def keep_groups(rows: DataFrame, stores: DataFrame) -> DataFrame:

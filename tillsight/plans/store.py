@@ -28,7 +28,7 @@ def read_by_anchor(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a written table (its ``_SUCCESS`` marker or any parquet file)."""
+    """Whether there is a file or folder at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -42,13 +42,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster sets it; only when it is unset (local tests) is ``fallback`` or a
-    fresh folder under the system temp directory used.
+    A cluster must set it: executors there don't see each other's folders. Only
+    a local session without it uses ``fallback``, or a new folder under the
+    system's temporary one.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
     if not current:
+        if not fallback and not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = fallback or os.path.join(os.environ.get("TMPDIR", "/tmp"), f"tillsight-{uuid.uuid4().hex[:8]}")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources.schemas import SCHEMAS
@@ -32,24 +34,30 @@ def read_table(spark: SparkSession, root: str, name: str, properties: dict | Non
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def _date_near(date_id: int) -> dt.date:
+    """The date of a ``date_id``, with month and day moved into their bounds."""
+    year, month, day = min(max(date_id // 10000, 1), 9998), min(max(date_id // 100 % 100, 1), 12), max(date_id % 100, 1)
+    return min(dt.date(year, month, 1) + dt.timedelta(days=day - 1), dt.date(year, month, 28) + dt.timedelta(days=3))
+
+
 def date_predicates(lo: int, hi: int, parts: int, column: str = "date_id") -> list[str]:
-    """``parts`` contiguous ``date_id`` ranges covering ``[lo, hi]``, as SQL predicates.
+    """``parts`` half-open ``date_id`` ranges that cover all numbers, as SQL predicates.
+
+    They split ``[lo, hi]`` evenly. The first and the last one are open, and
+    each begins where another ends, so numbers that are no dates are read too.
 
     Each predicate becomes one JDBC partition, so a large table is read by
     ``parts`` tasks in parallel, each with its own bounded query.
     """
-    import datetime as dt
-
-    first = dt.date(lo // 10000, lo // 100 % 100, lo % 100)
-    last = dt.date(hi // 10000, hi // 100 % 100, hi % 100)
+    first, last = _date_near(lo), _date_near(hi)
     days = (last - first).days + 1
     parts = max(1, min(parts, days))
     edges = [first + dt.timedelta(days=days * i // parts) for i in range(parts + 1)]
-    out = []
-    for a, b in zip(edges, edges[1:]):
-        b_incl = b - dt.timedelta(days=1)
-        out.append(f"{column} BETWEEN {a:%Y%m%d} AND {b_incl:%Y%m%d}")
-    return out
+    cuts = [f"{edge:%Y%m%d}" for edge in edges[1:-1]]
+    lower = [None, *cuts]
+    upper = [*cuts, None]
+    bounds = [[f"{column} >= {a}"] * bool(a) + [f"{column} < {b}"] * bool(b) for a, b in zip(lower, upper)]
+    return [" AND ".join(parts) or f"{column} IS NOT NULL" for parts in bounds]
 
 
 def jdbc_date_range(spark: SparkSession, url: str, name: str, properties: dict) -> tuple[int, int] | None:

@@ -32,7 +32,7 @@ from tillsight.operators.changes import COLUMNS, merge_changes
 from tillsight.operators.kpis import daily_kpi_report
 from tillsight.operators.periods import comparison_periods
 from tillsight.plans.groups import anchor_frame
-from tillsight.plans.store import exists, read_by_anchor, write_by_anchor
+from tillsight.plans.store import exists, read_by_anchor, remove_own, write_by_anchor
 from tillsight.sources.schemas import SCHEMAS
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -88,6 +88,7 @@ class KpiRefresher:
         self.log_path = f"{self.state}/log"
         self.reports_path = f"{self.state}/reports"
         self.compact_every = compact_every
+        self._made: list[str] = []
 
     def log(self, after: int = -1, upto: int | None = None) -> DataFrame:
         """Logged change rows of batches ``after < batch <= upto``."""
@@ -130,19 +131,26 @@ class KpiRefresher:
         The base is complete only once its ``_SUCCESS`` marker exists, so a
         failure midway leaves the previous base in use. Folding is a
         latest-version merge, so reprocessing a folded batch changes nothing.
+        The base that this run wrote before is no longer read and removed.
         """
         base = self._base()
         merged = merge_changes(self._snapshot_at(base), self.log(after=base, upto=upto))
         merged.write.mode("overwrite").parquet(f"{self.state}/base-{upto}")
+        for old in self._made:
+            remove_own(self.spark, old)
+        self._made = [f"{self.state}/base-{upto}"]
 
     def rewrite(self, anchors: list[dt.date]) -> None:
         if anchors:
             write_by_anchor(daily_kpi_report(self.current(), self.stores, anchors), self.reports_path)
 
     def initialize(self) -> None:
-        """Store the report of every watched anchor once, before any batch."""
-        if not exists(self.spark, self.reports_path):
-            self.rewrite(self.anchors)
+        """Store the report of every watched anchor that has none, before any batch.
+
+        An anchor's folder appears only when its rows are complete, so this also
+        mends an interrupted first write and serves anchors added since.
+        """
+        self.rewrite([a for a in self.anchors if not exists(self.spark, f"{self.reports_path}/anchor={a.isoformat()}")])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: log the batch, then rewrite affected anchors."""
