@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.llm.letters import Grams, count, models
+from tillsight.llm.letters import SCORED_BYTES, Grams, count, models
 from tillsight.llm.shared import read, text_bytes, with_computed, written
 
 #: Languages told apart: those with most text in the training documents.
@@ -57,7 +57,7 @@ def with_likelihoods(docs: DataFrame, model: LanguageModel, text: Column, into:
         lists = pa.FixedSizeListArray.from_arrays(pa.array(sums.reshape(-1)), max(1, sums.shape[1])).cast(pa.list_(pa.float64()))
         return [pc.if_else(pa.array(some), lists, pa.scalar(None, lists.type))]
 
-    return with_computed(docs, text, compute, [T.StructField(into, T.ArrayType(T.DoubleType()))])
+    return with_computed(docs, text, compute, [T.StructField(into, T.ArrayType(T.DoubleType()))], limit=SCORED_BYTES)
 
 
 def _softmax(logs: str) -> str:

@@ -19,6 +19,9 @@ from tillsight.llm.shared import slices, text_bytes
 
 #: Marks with a class of their own; all others share one.
 MARKS = ".,!?'-"
+#: Text bytes scored, and counted, at once: each takes some forty bytes meanwhile.
+SCORED_BYTES = 1 << 20
+COUNTED_BYTES = 4 << 20
 
 
 def byte_classes(fold_case: bool) -> tuple[np.ndarray, int]:
@@ -74,7 +77,7 @@ def count(texts: DataFrame, text: Column, group: Column, fold_case: bool) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", COUNTED_BYTES):
                 grams, names = Grams(part.column("text"), fold_case), part.column("group").dictionary_encode()
                 of = np.repeat(names.indices.to_numpy(), np.diff(grams.starts))
                 for i, name in enumerate(names.dictionary.to_pylist()):
