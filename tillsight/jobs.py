@@ -21,6 +21,7 @@ from tillsight.functions.dates import id_to_date
 from tillsight.functions.sql import ANCHORS, span
 from tillsight.operators import (
     access,
+    anomalies,
     changes,
     delivery,
     hours,
@@ -31,6 +32,8 @@ from tillsight.operators import (
     rates,
     registers,
     requests,
+    takings,
+    trends,
 )
 from tillsight.plans import store as stored
 from tillsight.plans.groups import anchored_groups, report_groups
@@ -435,6 +438,47 @@ def report_counts(spark: SparkSession, root: str, start=None, end=None, anchor=N
     )
 
 
+# ---------------------------------------------------------------- trends and takings
+
+
+def weekday_profile(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Mean sales, orders and ticket per weekday, per store and all stores."""
+    t = Tables(spark, root)
+    return trends.weekday_profile(t.daily_metrics, t.unified_restaurant_map, *_span(spark, root, start, end))
+
+
+def like_for_like_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Growth against the year before per region and month, on comparable days only."""
+    t = Tables(spark, root)
+    return trends.like_for_like_growth(t.daily_metrics, t.unified_restaurant_map)
+
+
+def forecast_store_sales(spark: SparkSession, root: str, as_of: dt.date | None = None, horizon: int = 14) -> DataFrame:
+    """Expected sales and orders of every open store for the days after ``as_of``
+    (default: the last day with sales)."""
+    return trends.forecast_store_sales(Tables(spark, root).daily_metrics, as_of or sales_span(spark, root)[1], horizon)
+
+
+def takings_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Takings per payment type and what they leave unexplained of recorded sales."""
+    t = Tables(spark, root)
+    start, end = _span(spark, root, start, end, "daily_payment_metrics", "daily_metrics")
+    return takings.takings_report(t.daily_payment_metrics, t.daily_metrics, t.unified_restaurant_map, start, end)
+
+
+def store_day_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days without a daily_metrics row, told apart as closed days or missing loads."""
+    t = Tables(spark, root)
+    names = ("daily_metrics", "sales_by_hour", "daily_metrics_by_session", "daily_payment_metrics", "product_mix_daily")
+    return anomalies.store_day_gaps({name: t.get(name) for name in names})
+
+
+def register_shift_outliers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Register shifts whose orders or ticket are far outside the register's usual range."""
+    t = Tables(spark, root)
+    return anomalies.register_shift_outliers(t.daily_metrics_by_session, t.dim_pos_session, k)
+
+
 # ---------------------------------------------------------------- data checks
 
 
