@@ -297,6 +297,17 @@ def top_products(spark: SparkSession, root: str, start=None, end=None) -> DataFr
     return products.top_products(product_mix_report(spark, root, start, end))
 
 
+def product_change_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Products against the date range before, with new and dropped ones (default:
+    the later half of the sales span against the earlier one)."""
+    t = Tables(spark, root)
+    if start is None or end is None:
+        lo, hi = sales_span(spark, root, "product_mix_daily")
+        end = end or hi
+        start = start or lo + ((hi - lo).days + 1) // 2 * dt.timedelta(days=1)
+    return products.product_change_report(t.product_mix_daily, t.dim_product, t.unified_restaurant_map, start, end)
+
+
 def mix_tiers(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Share tiers (high, med, low, min) of every product of the mix."""
     return products.mix_tiers(product_mix_report(spark, root, start, end))
