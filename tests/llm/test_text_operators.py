@@ -9,10 +9,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, letters, packing, quality, quotations, shared, simhash, token_store, toxicity
+from tillsight.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, letters, packing, quality, quotations, segments, shared, simhash, token_store, toxicity
 
 WORDS = "sun moon river stone bread cloud paper green seven winter garden silver".split()
 ODD = [None, "", " \t\n", "a", "don't  stop\n\n now!!", "Ünïcode — “quotes” … 漢字 🙂", "x" * 300, "a b   c", "<|endoftext|> hi", "1234 5,6\r\n\r\n\tend "]
@@ -92,6 +93,18 @@ def test_token_files_round_trip(spark, tokenizers, scratch):
     assert got == want
 
 
+def test_closing_white_space_does_not_depend_on_the_next_text(tokenizers):
+    from tokenizers import Tokenizer
+
+    texts = ["ab  ", "cd", "ab\n ", "ef   ", "", "gh \n  ", "é", " ", "  ", "x "]
+    tool = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    encoded = segments.Encoded(pa.array(texts), token_store.tokenizer_definition(tokenizers))
+    for i, text in enumerate(texts):
+        assert encoded.of(i, i + 1).tolist() == tool.encode(text, add_special_tokens=False).ids, text
+    found, first = segments.segment(pa.array(["ab  ", "cd"]))
+    assert found.to_pylist() == ["ab  ", "cd"] and first.tolist() == [0, 1, 2]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(0).integers(0, 1 << 63, 5000, dtype=np.uint64))
     hashed = token_store.PerfectHash.of(keys)

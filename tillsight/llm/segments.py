@@ -37,7 +37,10 @@ def segment(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All segments of ``texts`` in order, and the number of the first segment of each text (and of the end)."""
     data, starts = text_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
+    # What follows the last space of a text belongs to the next text.
+    last = np.zeros(len(data) + 1, bool)
+    last[starts[1:] - 1] = True
+    spaces = np.flatnonzero((data[:-1] == 0x20) & ~last[: max(0, len(data) - 1)])
     cut[spaces[_AFTER_SPACE[data[spaces + 1]]]] = True
     breaks = np.flatnonzero((data[1:] >= 9) & (data[1:] <= 13)) + 1
     breaks = breaks[_VISIBLE[data[breaks - 1]]]
