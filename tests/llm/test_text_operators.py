@@ -197,6 +197,21 @@ def test_packing_keeps_every_token_and_every_rule(spark):
             assert len(marks) == len(set(marks))
 
 
+def test_packing_finds_the_tightest_bin_among_many_sources(spark):
+    pick = random.Random(6)
+    rows = [(i, size, f"s{pick.randrange(300)}", f"c{pick.randrange(400)}") for i, size in enumerate(pick.sample(range(1, 5000), 1500))]
+    bins = []  # free tokens, when last changed, sources and clusters
+    for at, (_, size, source, cluster) in enumerate(sorted(rows, key=lambda r: -r[1])):
+        fitting = [b for b in bins if b[0] >= size and not {source, cluster} & b[2]]
+        chosen = min(fitting, key=lambda b: (b[0], -b[1]), default=None)
+        if chosen is None:
+            bins.append(chosen := [10_000, 0, set()])
+        chosen[0], chosen[1] = chosen[0] - size, at
+        chosen[2] |= {source, cluster}
+    got = packing.pack(spark.createDataFrame(rows, "id long, n_tokens int, source string, cluster string"), capacity=10_000)
+    assert sorted(r.n for r in got.groupBy("bin").agg(F.sum("n_tokens").alias("n")).collect()) == sorted(10_000 - b[0] for b in bins)
+
+
 def test_near_vectors_match_all_pairs(spark, monkeypatch):
     pick = np.random.default_rng(2)
     base = pick.standard_normal((60, 24))

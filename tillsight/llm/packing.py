@@ -3,12 +3,16 @@
 Documents go into bins of a fixed number of tokens, longest first, each into
 the tightest bin that still has room and holds neither a document of the same
 source nor a copy of it. Bins are kept in order of what is left in them and
-carry bitmaps of their sources and duplicate clusters; the search starts at the
-smallest bin with room and goes on until one is compatible.
+carry bitmaps of their most frequent sources and duplicate clusters; each of the
+others has a list of the bins that hold it. The search starts at the smallest
+bin with room and goes on until one is compatible.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +38,24 @@ class Bins:
     def __init__(self, most: int):
         self.free, self.name = np.zeros(most, np.int64), np.zeros(most, np.int64)
         self.held = np.zeros((2, most), np.uint64)
+        self.barred = np.zeros(most, bool)
         self.open = self.made = 0
 
-    def place(self, size: int, marks: np.ndarray, capacity: int) -> tuple[int, int]:
-        """Put a piece into the tightest compatible bin, or a new one: its name and the tokens already in it."""
+    def place(self, size: int, marks: np.ndarray, holders: Sequence[list[int]], capacity: int) -> tuple[int, int]:
+        """Put a piece into the tightest compatible bin, or a new one: its name and the tokens already in it.
+
+        ``holders`` are the names of the bins that hold its source, or its
+        cluster, where that has no bit in ``marks``; the chosen one is added.
+        """
+        for names in holders:
+            self.barred[names] = True
         at, step = int(np.searchsorted(self.free[: self.open], size)), 64
         while at < self.open:
             held = self.held[:, at : min(at + step, self.open)]
-            fits = np.flatnonzero(((held[0] & marks[0]) | (held[1] & marks[1])) == 0)
+            fitting = ((held[0] & marks[0]) | (held[1] & marks[1])) == 0
+            if holders:
+                fitting &= ~self.barred[self.name[at : at + held.shape[1]]]
+            fits = np.flatnonzero(fitting)
             if len(fits):
                 at += int(fits[0])
                 free, name, marks = int(self.free[at]), int(self.name[at]), self.held[:, at] | marks
@@ -54,19 +68,26 @@ class Bins:
         for row in (self.free, self.name, *self.held):
             row[to + 1 : at + 1] = row[to:at].copy()
         self.free[to], self.name[to], self.held[:, to] = free - size, name, marks
+        for names in holders:
+            self.barred[names] = False
+            names.append(name)
         return name, capacity - free
 
 
-def _bits(values: pa.ChunkedArray) -> np.ndarray:
-    """A bit for each value that occurs more than once, the 63 most frequent ones their own; 0 for all others and null."""
+def _bits(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for each of the 64 values that occur most, and a number from 0 for all others that occur more than once.
+
+    Where a value has none, the bit is 0 and the number -1.
+    """
     coded = values.combine_chunks().dictionary_encode()
     codes = coded.indices.fill_null(-1).to_numpy()
     times = np.bincount(codes[codes >= 0], minlength=len(coded.dictionary))
-    bits = np.zeros(len(times) + 1, np.uint64)
-    for rank, code in enumerate(np.argsort(-times, kind="stable")):
-        if times[code] > 1:
-            bits[code] = np.uint64(1) << np.uint64(min(rank, 63))
-    return bits[codes]
+    bits, numbers = np.zeros(len(times) + 1, np.uint64), np.full(len(times) + 1, -1)
+    order = np.argsort(-times, kind="stable")
+    order = order[times[order] > 1]
+    bits[order[:64]] = np.uint64(1) << np.arange(len(order[:64]), dtype=np.uint64)
+    numbers[order[64:]] = np.arange(len(order[64:]))
+    return bits[codes], numbers[codes]
 
 
 def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -76,9 +97,8 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``start`` (tokens before it in the bin). A document longer than a bin fills
     bins of its own and packs what remains, so no token is dropped; one without
     tokens (null, 0 or less) gets a piece of none. A null source or cluster
-    conflicts with nothing. Beyond 63 repeated sources or clusters in a shard,
-    the rarest share a mark and are kept apart as if they were one. Shards are
-    dealt by hash of the id, so a large source or cluster spreads evenly.
+    conflicts with nothing. Shards are dealt by hash of the id, so a large source
+    or cluster spreads evenly.
     """
     sized = written(docs.select("id", F.greatest(F.coalesce("n_tokens", F.lit(0)), F.lit(0)).cast("long").alias("n_tokens"), F.col("source").cast("string"), F.col("cluster").cast("string")), "packing")
     shards = max(1, -(-sized.count() // SHARD_ROWS))
@@ -87,12 +107,14 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     def fill(table: pa.Table) -> pa.Table:
         sizes = table.column("n_tokens").to_numpy()
         full, rest = sizes // capacity, sizes % capacity
-        marks = np.stack([_bits(table.column("source")), _bits(table.column("cluster"))])
+        bits, numbers = zip(_bits(table.column("source")), _bits(table.column("cluster")))
+        marks, holders = np.stack(bits), defaultdict(list)
         bins = Bins(len(sizes) + 1)
         name, start = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
         for row in np.argsort(-rest, kind="stable"):
             if rest[row]:
-                name[row], start[row] = bins.place(int(rest[row]), marks[:, row], capacity)
+                own = [holders[i, of[row]] for i, of in enumerate(numbers) if of[row] >= 0]
+                name[row], start[row] = bins.place(int(rest[row]), marks[:, row], own, capacity)
         part = (rest > 0) | (full == 0)
         whole = np.repeat(np.arange(len(sizes)), full)
         order = np.arange(len(whole)) - np.repeat(np.cumsum(full) - full, full)
