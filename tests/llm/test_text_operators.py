@@ -178,6 +178,32 @@ def test_languages_from_text_and_host(spark):
     assert got[902].language == "de"  # one letter says little; the host decides
 
 
+def _invented_languages(count: int, texts: int):
+    """Texts in made-up languages, each with words of its own."""
+    for number in range(count):
+        pick = random.Random(number)
+        alphabet, words = pick.sample("abcdefghijklmnopqrstuvwxyz", 9), []
+        while len(words) < 30:
+            words.append("".join(pick.choices(alphabet, k=pick.randrange(3, 8))))
+        for i in range(texts):
+            yield f"l{number:02}", " ".join(pick.choices(words, k=60 - 2 * number if i else 60))
+
+
+def test_every_labelled_language_is_told_and_has_its_own_quality(spark):
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(_invented_languages(20, 12))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs)
+    asked = docs.select(F.col("doc_id").alias("id"), "text", *[F.lit(None).cast("string").alias(c) for c in ("declared", "suffix", "host")])
+    told = {r.id: r.language for r in language_id.identify(language_id.with_likelihoods(asked, model, F.col("text")), model).collect()}
+    assert told == {i: lang for i, _, lang in rows}
+    usual = quality.fit(docs, docs)
+    assert set(usual.thresholds) == {lang for _, _, lang in rows}
+    # Each text under the name of the next language reads badly there.
+    wrong = docs.withColumn("lang", F.format_string("l%02d", (F.substring("lang", 2, 2).cast("int") + 1) % 20))
+    assert quality.with_quality(docs, usual).where("kept").count() >= 220
+    assert quality.with_quality(wrong, usual).where("kept").count() == 0
+
+
 def test_packing_keeps_every_token_and_every_rule(spark):
     pick = random.Random(5)
     rows = [(i, pick.randrange(0, 250), pick.choice(["a", "b", "c", "d", None]), str(i % 40)) for i in range(600)] + [(600, None, None, None), (601, 100, "a", None)]

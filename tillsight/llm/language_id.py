@@ -18,11 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.llm.letters import SCORED_BYTES, Grams, count, models
+from tillsight.llm.letters import SCORED_BYTES, TOGETHER, Grams, count, models
 from tillsight.llm.shared import read, text_bytes, with_computed, written
 
-#: Languages told apart: those with most text in the training documents.
-LANGUAGES = 16
 #: Neighbouring letters depend on each other, so their likelihoods count for less.
 TEXT_WEIGHT = 0.25
 #: Pages that the next wider group weighs as much as.
@@ -38,10 +36,9 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Letter models of the languages that ``docs`` are labelled with, counted over all their texts."""
+    """Letter models of all languages that ``docs`` are labelled with, counted over all their texts."""
     counts = written(count(docs.where(F.trim(lang) != ""), F.col(text), F.lower(F.trim(lang)), fold_case=True), "language-counts")
-    largest = counts.groupBy("group").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "group").limit(LANGUAGES)
-    languages = sorted(r[0] for r in largest.collect())
+    languages = sorted(r[0] for r in counts.select("group").distinct().collect())
     return LanguageModel(languages, models(counts, languages, fold_case=True) if languages else np.zeros((1, 0), np.float32))
 
 
@@ -50,9 +47,11 @@ def with_likelihoods(docs: DataFrame, model: LanguageModel, text: Column, into:
     letters = np.zeros(256, bool)
     letters[[ord(c) for c in "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = letters[0xC3:] = True
 
+    parts = [model.chances[:, i : i + TOGETHER] for i in range(0, max(1, len(model.languages)), TOGETHER)]
+
     def compute(texts: pa.Array) -> list[pa.Array]:
         grams = Grams(texts, fold_case=True)
-        sums = grams.sums(model.chances[grams.codes])
+        sums = np.concatenate([grams.sums(some[grams.codes]) for some in parts], axis=1)
         some = grams.sums(letters[text_bytes(texts)[0]].astype(np.float64)) > 0
         lists = pa.FixedSizeListArray.from_arrays(pa.array(sums.reshape(-1)), max(1, sums.shape[1])).cast(pa.list_(pa.float64()))
         return [pc.if_else(pa.array(some), lists, pa.scalar(None, lists.type))]
@@ -83,7 +82,7 @@ def identify(rows: DataFrame, model: LanguageModel) -> DataFrame:
         rows.withColumn("logs", F.expr(f"transform(likelihoods, x -> x * {TEXT_WEIGHT})"))
         .select("id", "declared", "suffix", "host", "logs", F.expr(_softmax("logs")).alias("own")), "language-evidence",
     )
-    sums = lambda: F.array(*[F.coalesce(F.sum(F.get("own", F.lit(i))), F.lit(0.0)) for i in range(n)])
+    sums = lambda: F.expr(f"array({', '.join(f'coalesce(sum(get(own, {i})), 0D)' for i in range(n))})")
     everywhere = written(told.agg(sums().alias("all")), "language-evidence").first()[0]
     total = sum(everywhere)
     overall = F.array(*[F.lit((x + 1) / (total + n)) for x in everywhere])

@@ -22,6 +22,8 @@ MARKS = ".,!?'-"
 #: Text bytes scored, and counted, at once: each takes some forty bytes meanwhile.
 SCORED_BYTES = 1 << 20
 COUNTED_BYTES = 4 << 20
+#: Models that are fetched, or used, at once; more are taken in turn.
+TOGETHER = 16
 
 
 def byte_classes(fold_case: bool) -> tuple[np.ndarray, int]:
@@ -122,9 +124,38 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray, fold_case: bool) -> np.nda
     return np.log(_interpolated(three, second[None, :, :])).astype(np.float32).reshape(-1)
 
 
+def collected(counts: DataFrame, names: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams, and how often each occurs, of each of ``names`` (groups of :func:`count`); some groups are fetched at a time."""
+    for at in range(0, len(names), TOGETHER):
+        some = list(names[at : at + TOGETHER])
+        place = F.array_position(F.array(*[F.lit(x) for x in some]), F.col("group"))
+        table = counts.where(F.col("group").isin(some)).select(place.cast("int").alias("place"), "gram", "n").toArrow()
+        place, grams, n = (table.column(c).to_numpy() for c in ("place", "gram", "n"))
+        for i in range(len(some)):
+            yield grams[place == i + 1], n[place == i + 1]
+
+
 def models(counts: DataFrame, names: Sequence[str], fold_case: bool) -> np.ndarray:
     """A model for each of ``names`` (groups of :func:`count`), side by side: one row per gram."""
-    table = counts.where(F.col("group").isin(list(names))).toArrow()
-    group = np.array(table.column("group").to_pylist(), object)
-    grams, n = table.column("gram").to_numpy(), table.column("n").to_numpy()
-    return np.stack([kneser_ney(grams[group == name], n[group == name], fold_case) for name in names], axis=1)
+    out = np.empty((byte_classes(fold_case)[1] ** 3, len(names)), np.float32)
+    for i, (grams, n) in enumerate(collected(counts, names)):
+        out[:, i] = kneser_ney(grams, n, fold_case)
+    return out
+
+
+class Tables:
+    """Models of any number of groups, kept as counts; a table is built when it is asked for, and the last few stay."""
+
+    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]], fold_case: bool):
+        self.counts, self.fold_case = counts, fold_case
+        self.built: dict[str, np.ndarray] = {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"built": {}}
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        if name not in self.built:
+            if len(self.built) >= TOGETHER:
+                del self.built[next(iter(self.built))]
+            self.built[name] = kneser_ney(*self.counts[name], self.fold_case)
+        return self.built[name]
