@@ -15,6 +15,7 @@ they take, so the longest chain of overlaps takes few rounds over arrays.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
@@ -23,30 +24,55 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillsight.llm.segments import ragged, segment
 from tillsight.llm.shared import read, text_bytes, with_computed, written
 
 #: Text bytes aligned at once: both tokenizations of them are in memory.
 BLOCK_BYTES = 2 << 20
-GROUPS = "array<struct<a: array<int>, b: array<int>>>"
+#: Segments of up to this many characters are remembered; when there are so many, those not met again since the last time are forgotten.
+KNOWN_LENGTH, KNOWN = 32, 150_000
+
+
+class Encoder:
+    """Ids of texts by a tokenizer, which remembers short ones from batch to batch; ``pieces`` are the bytes of every id."""
+
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], pieces: list[bytes]):
+        self.encode, self.pieces = encode, pa.array(pieces, pa.binary())
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        digits = np.array([str(i) for i in range(len(pieces))], "S")
+        #: The decimal digits of every id, filled up with zero bytes.
+        self.digits = digits.view(np.uint8).reshape(len(digits), -1)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers in a row."""
+        if len(self.known) > KNOWN:
+            self.older, self.known = self.known, {}
+        out = [self.known.get(t) or self.older.get(t) for t in texts]
+        new = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(new, self.encode([texts[i] for i in new])):
+            out[i] = array("i", ids).tobytes()
+        self.known.update((t, ids) for t, ids in zip(texts, out) if len(t) <= KNOWN_LENGTH)
+        return out
 
 
 class Tokens:
     """Tokens of a batch of texts, where every distinct segment is encoded once.
 
-    ``segments`` are the texts cut in order at ``first``; ``encode`` gives the
-    ids of each distinct one, and ``pieces`` the bytes of every id. ``whole``
-    tells for each text whether the bytes of its tokens make up the text.
+    ``segments`` are the texts cut in order at ``first``; the encoder gets each
+    without its first ``skip`` characters, which it adds itself. ``whole`` tells
+    for each text whether the bytes of its tokens make up the text.
     """
 
-    def __init__(self, segments: pa.Array, first: np.ndarray, encode: Callable[[list[str]], list[Sequence[int]]], pieces: pa.Array):
+    def __init__(self, segments: pa.Array, first: np.ndarray, encoder: Encoder, skip: int = 0):
         coded = segments.dictionary_encode()
         self.codes, self.first = coded.indices.to_numpy(), first
-        found = encode(coded.dictionary.to_pylist())
-        self.starts = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64)]).astype(np.int64)
-        self.ids = np.fromiter((i for ids in found for i in ids), np.int32, self.starts[-1])
-        held, at = text_bytes(pieces)
+        found = encoder([w[skip:] for w in coded.dictionary.to_pylist()])
+        self.starts = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64) // 4]).astype(np.int64)
+        self.ids = np.frombuffer(b"".join(found), np.int32)
+        held, at = text_bytes(encoder.pieces)
         self.sizes = (at[1:] - at[:-1])[self.ids]
         words, begin = text_bytes(coded.dictionary)
         upto = np.concatenate([[0], np.cumsum(self.sizes)])[self.starts]
@@ -65,8 +91,8 @@ class Tokens:
 
 
 @lru_cache(1)
-def _byte_level(definition: str):
-    """Encoder and token bytes of a byte-level tokenizer, which writes each byte as one character."""
+def _byte_level(definition: str) -> Encoder:
+    """Encoder of a byte-level tokenizer, which writes each byte as one character."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
@@ -79,54 +105,38 @@ def _byte_level(definition: str):
     pieces = [b""] * (max(vocabulary.values()) + 1)
     for piece, i in vocabulary.items():
         pieces[i] = bytes(byte_of[c] for c in piece)
-    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return encode, pa.array(pieces, pa.binary())
+    return Encoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], pieces)
 
 
 @lru_cache(1)
-def _sentence_pieces(model: bytes):
-    """Encoder, token bytes and whether no piece has a space after another character."""
+def _sentence_pieces(model: bytes) -> tuple[Encoder, bool]:
+    """Encoder of a sentencepiece model, and whether no piece has a space after another character."""
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=model)
     names = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
     pieces = [bytes([int(n[3:5], 16)]) if processor.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-    encode = lambda texts: processor.encode(texts, num_threads=1)
-    return encode, pa.array(pieces, pa.binary()), not any("▁" in n.lstrip("▁") for n in names)
+    return Encoder(lambda texts: processor.encode(texts, num_threads=1), pieces), not any("▁" in n.lstrip("▁") for n in names)
 
 
-def _words(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
-    """Texts that begin with a space, cut before each first space after another
-    character, without the space that each part begins with, and the first part of each text.
+def _words(texts: pa.Array, apart: bool) -> tuple[pa.Array, np.ndarray]:
+    """Texts that begin with a space, cut before each first space after another character, and the first part of each.
 
-    The encoder puts that space back. A single space that ends a text stays with
-    the word before it, as nothing of it would be left.
+    A single space that ends a text stays with the word before it: an encoder
+    that adds the first space itself would get nothing.
     """
     data, starts = text_bytes(texts)
-    begins = np.zeros(len(data), bool)
-    if cut:
+    begins = np.zeros(len(data) + 1, bool)
+    if apart:
         space = data == 0x20
-        begins[1:] = space[1:] & ~space[:-1]
-        begins[starts[1:] - 1] = False
-    begins[starts[:-1]] = True
+        begins[1:-1] = space[1:] & ~space[:-1]
+    begins[starts[1:] - 1] = False
+    begins[starts] = True
     at = np.flatnonzero(begins)
-    kept = np.ones(len(data), bool)
-    kept[at] = False
-    ends = np.concatenate([at, [len(data)]]) - np.arange(len(at) + 1)
-    found = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[kept]))
+    found = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data))
     return found, np.searchsorted(at, starts)
 
 
-class _Spaced(Tokens):
-    """Tokens of words whose encoder adds a space in front of each."""
-
-    def __init__(self, texts: pa.Array, model: bytes):
-        encode, pieces, apart = _sentence_pieces(model)
-        words, first = _words(texts, apart)
-        spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), words, pa.scalar(" ", pa.large_string()))
-        super().__init__(spaced, first, lambda found: encode([w[1:] for w in found]), pieces)
-
-
 def group_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group number of every token of two sequences with these ascending byte ends, both ending at one place."""
     n = len(ends_a)
@@ -144,54 +154,85 @@ def group_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
     return group[target[:n] - n], group[target[n:] - n]
 
 
-def _aligned(texts: pa.Array, definition: str, model: bytes) -> pa.Array:
+def _written(encoders: list[Encoder], ids: list[np.ndarray], groups: list[np.ndarray], last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of ids as the bytes of ``1,2|3;4|5,6``, and where the text of each group in ``last`` ends; nothing follows that group."""
+    total = groups[1][-1] + 1
+    upto = [np.searchsorted(g, np.arange(total + 1)) for g in groups]
+    # In a group, the second tokenizer's ids follow those of the first.
+    at = [np.arange(len(ids[0])) + upto[1][groups[0]], np.arange(len(ids[1])) + upto[0][groups[1] + 1]]
+    width = max(e.digits.shape[1] for e in encoders)
+    signs = np.zeros((len(ids[0]) + len(ids[1]), width + 1), np.uint8)
+    for encoder, own, spots in zip(encoders, ids, at):
+        signs[spots, : encoder.digits.shape[1]] = encoder.digits[own]
+    signs[:, width] = ord(",")
+    signs[at[0][upto[0][1:] - 1], width] = ord("|")
+    ends = at[1][upto[1][1:] - 1]
+    signs[ends, width] = ord(";")
+    signs[ends[last], width] = 0
+    shown = signs > 0
+    return signs[shown], np.cumsum(shown.sum(axis=1))[ends[last]]
+
+
+def _aligned(texts: pa.Array, definition: str, model: bytes) -> list[pa.Array]:
+    """For each text: tokens of both tokenizers, links and groups."""
     filled = np.flatnonzero(pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0)
-    counts = np.zeros(len(texts), np.int64)
-    a = b = np.zeros(0, np.int32)
-    offsets = np.zeros(1, np.int64), np.zeros(1, np.int64)
+    good, counts = filled[:0], np.zeros((4, len(texts)), np.int64)
+    links, written_groups = np.zeros(0, np.int64), np.zeros(0, np.uint8)
     if len(filled):
         spaced = pc.binary_join_element_wise(pa.scalar("", texts.type), texts.take(pa.array(filled)), pa.scalar(" ", texts.type))
-        segments, first = segment(spaced)
-        encode, pieces = _byte_level(definition)
-        left, right = Tokens(segments, first, encode, pieces), _Spaced(spaced, model)
+        first, (second, apart) = _byte_level(definition), _sentence_pieces(model)
+        left, right = Tokens(*segment(spaced), first), Tokens(*_words(spaced, apart), second, skip=1)
         good = np.flatnonzero(left.whole & right.whole)
-        if len(good):
-            (a, sizes_a), (b, sizes_b) = left.of(good), right.of(good)
-            ends_a = np.cumsum(sizes_a)
-            groups_a, groups_b = group_tokens(ends_a, np.cumsum(sizes_b))
-            total = groups_b[-1] + 1
-            offsets = tuple(np.searchsorted(g, np.arange(total + 1)) for g in (groups_a, groups_b))
-            text_ends = np.cumsum((text_bytes(spaced)[1][1:] - text_bytes(spaced)[1][:-1])[good])
-            upto = groups_a[np.searchsorted(ends_a, text_ends)] + 1
-            counts[filled[good]] = np.diff(np.concatenate([[0], upto]))
-    lists = [pa.ListArray.from_arrays(pa.array(o, pa.int32()), pa.array(ids, pa.int32())) for o, ids in zip(offsets, (a, b))]
-    rows = np.concatenate([[0], np.cumsum(counts)])
-    return pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.StructArray.from_arrays(lists, names=["a", "b"]))
+    if len(good):
+        (a, sizes_a), (b, sizes_b) = left.of(good), right.of(good)
+        ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+        groups = group_tokens(ends_a, ends_b)
+        last_a, last_b = (np.flatnonzero(np.diff(g, append=g[-1] + 1)) for g in groups)
+        links = (a[last_a].astype(np.int64) << 32) | b[last_b]
+        begins = text_bytes(spaced)[1]
+        text_ends = np.cumsum(np.diff(begins)[good])
+        tokens = [np.searchsorted(e, text_ends) + 1 for e in (ends_a, ends_b)]
+        upto = groups[0][tokens[0] - 1] + 1
+        written_groups, signs = _written([first, second], [a, b], groups, upto - 1)
+        for row, ends in zip(counts, (*tokens, upto, signs)):
+            row[filled[good]] = np.diff(ends, prepend=0)
+    spots = [pa.array(np.concatenate([[0], np.cumsum(row)]), pa.int32()) for row in counts]
+    return [
+        pa.array(counts[0]),
+        pa.array(counts[1]),
+        pa.ListArray.from_arrays(spots[2], pa.array(links)),
+        pa.StringArray.from_buffers(len(texts), spots[3].buffers()[1], pa.py_buffer(written_groups)),
+    ]
 
 
 def with_token_groups(df: DataFrame, text: Column, definition: str, model: bytes) -> DataFrame:
-    """``df`` with ``groups``: for each group of ``text`` in order, the ids of both tokenizers.
+    """``df`` with the token groups of ``text`` by two tokenizers.
 
     ``definition`` is a byte-level tokenizer of the tokenizers library (JSON
     text), ``model`` the content of a sentencepiece model that puts a space
     before each text; the first one gets that space as well. Special tokens are
-    plain text. A text has no groups if it is null or empty, or if the tokens of
-    either do not give back its bytes. A column named ``groups`` is replaced.
+    plain text. New columns: ``n_a`` and ``n_b``, the tokens of each; ``groups``,
+    the ids of all groups in order, as ``1,2|3;4|5,6``; and ``links``, the pairs
+    of tokens that end at one byte, which are the last ones of each group, as
+    ``id_a * 2**32 + id_b``. A text has no tokens if it is null or empty, or if
+    the tokens of either do not give back its bytes. Columns of the same names
+    are replaced.
     """
-    schema = df.sparkSession.createDataFrame([], f"groups {GROUPS}").schema
-    return with_computed(df, text, lambda texts: [_aligned(texts, definition, model)], schema.fields, limit=BLOCK_BYTES)
+    long = T.LongType()
+    fields = [T.StructField("n_a", long), T.StructField("n_b", long), T.StructField("links", T.ArrayType(long)), T.StructField("groups", T.StringType())]
+    return with_computed(df, text, lambda texts: _aligned(texts, definition, model), fields, limit=BLOCK_BYTES)
 
 
 def link_counts(links: DataFrame) -> DataFrame:
-    """How often each pair of ids ``a``, ``b`` is linked: ``n``, and ``best``, whether no other ``a`` has more links with this ``b``.
+    """How often each ``link`` occurs: ``n``, and ``best``, whether no link with the same second id occurs more often.
 
     Of two linked tokens, which end at one byte, one has the other's bytes at
-    its end. So there are at most as many pairs as both vocabularies have
+    its end. So there are at most as many links as both vocabularies have
     bytes, however long the corpus: the result may be broadcast.
     """
-    counts = links.groupBy("a", "b").agg(F.count("*").alias("n"))
+    counts = links.groupBy("link").agg(F.count("*").alias("n")).withColumn("b", F.col("link") % (1 << 32))
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
-    return counts.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
+    return counts.join(most, "b").select("link", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
 def document_token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
@@ -212,24 +253,18 @@ def document_token_alignment(spark: SparkSession, root: str, tokenizers: str | N
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     docs = read(spark, root, "documents").select("doc_id", "text")
-    ids = "array_join(transform(groups, g -> concat(array_join(g.a, ','), '|', array_join(g.b, ','))), ';')"
     aligned = written(
         with_token_groups(docs, F.col("text"), definition, model).select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            F.expr("aggregate(groups, 0L, (n, g) -> n + size(g.a))").alias("n_a"),
-            F.expr("aggregate(groups, 0L, (n, g) -> n + size(g.b))").alias("n_b"),
-            F.size("groups").cast("long").alias("n_groups"),
-            F.expr("transform(groups, g -> struct(element_at(g.a, -1) as a, element_at(g.b, -1) as b))").alias("links"),
-            F.expr(f"if(size(groups) = 0, '', sha2({ids}, 256))").alias("groups_sha256"),
+            F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), "links",
+            F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256"),
         ),
         "alignment",
     )
-    counts = written(link_counts(aligned.select(F.inline("links"))), "alignment")
+    counts = written(link_counts(aligned.select(F.explode("links").alias("link"))), "alignment")
     whole = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
-    scored = aligned.select(*whole, F.inline_outer("links")).join(F.broadcast(counts), ["a", "b"], "left")
+    scored = aligned.select(*whole, F.explode_outer("links").alias("link")).join(F.broadcast(counts), "link", "left")
     return (
         scored.groupBy(*whole)
-        .agg(F.count("a").alias("n_links"), F.count_if("best").alias("n_best"), F.coalesce(F.sum("n"), F.lit(0)).alias("count_sum"))
+        .agg(F.count("link").alias("n_links"), F.count_if("best").alias("n_best"), F.coalesce(F.sum("n"), F.lit(0)).alias("count_sum"))
         .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     )
