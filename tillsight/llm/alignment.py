@@ -30,9 +30,9 @@ from tillsight.llm.segments import ragged, segment
 from tillsight.llm.shared import read, text_bytes, with_computed, written
 
 #: Text bytes aligned at once: both tokenizations of them are in memory.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Segments of up to this many characters are remembered; when there are so many, those not met again since the last time are forgotten.
-KNOWN_LENGTH, KNOWN = 32, 150_000
+KNOWN_LENGTH, KNOWN = 32, 60_000
 
 
 class Encoder:
