@@ -106,11 +106,9 @@ def test_stream_equals_batch_after_replays_and_restarts(spark, odd, scratch):
     for i, part in enumerate(parts):
         shutil.copy(part, os.path.join(source, f"changes-{i:02d}.parquet"))
         if i % 2 == 1 or i == len(parts) - 1:
-            refresher, _ = refresh_kpis(spark, source, t.daily_metrics, t.unified_restaurant_map, anchors, state,
-                                        files_per_batch=1, compact_every=2)
+            refresher, _ = refresh_kpis(spark, source, t.daily_metrics, t.unified_restaurant_map, anchors, state, files_per_batch=1)
     want = kpis.daily_kpi_report(changes.merge_changes(t.daily_metrics, feed), t.unified_restaurant_map, anchors)
     assert _rows(refresher.result()) == _rows(want)
-    assert refresher._base() >= 1
     assert _rows(refresher.current()) == _rows(changes.merge_changes(t.daily_metrics, feed))
 
 
@@ -169,6 +167,29 @@ def test_reprocessed_batch_changes_nothing(spark, odd, scratch):
     assert once == _rows(want)
 
 
+def test_a_batch_touches_only_changed_months(spark, odd, scratch):
+    from tillsight.streaming.refresh import KpiRefresher
+
+    t = Tables(spark, odd)
+    anchors = [dt.date(2024, 3, 31), dt.date(2024, 8, 31)]
+    refresher = KpiRefresher(spark, t.daily_metrics, t.unified_restaurant_map, anchors, os.path.join(scratch, "state"))
+    refresher.initialize()
+    stored = lambda: {f: os.path.getmtime(f) for f in glob.glob(os.path.join(scratch, "state", "reports", "anchor=*", "*.parquet"))}
+    first = stored()
+    # Two restatements of one day, made up for the test; then the older one again.
+    day = t.daily_metrics.where("date_id = 20240312 and gmv is not null").limit(1)
+    later = [day.withColumns({"gmv": F.col("gmv") + n, "updated_at": F.expr(f"timestamp_ntz'2030-01-0{n} 00:00:00'")}).select(*changes.COLUMNS) for n in (1, 2)]
+    later = [spark.createDataFrame(rows.collect(), rows.schema) for rows in later]
+    for batch, rows in enumerate([later[0], later[1], later[0]]):
+        refresher.process(rows, batch)
+    assert {month for month, version, _ in refresher.figures.folders() if version >= 0} == {202403}
+    assert {month for month, version, _ in refresher.sums.folders() if version >= 0} == {202403}
+    assert {f for f in stored() if "2024-08-31" in f} == {f for f in first if "2024-08-31" in f}
+    want = changes.merge_changes(t.daily_metrics, later[0].union(later[1]))
+    assert _rows(refresher.current()) == _rows(want)
+    assert _rows(refresher.result()) == _rows(kpis.daily_kpi_report(want, t.unified_restaurant_map, anchors))
+
+
 def test_added_anchor_and_interrupted_first_write_are_served(spark, odd, scratch):
     from tillsight.streaming.refresh import KpiRefresher
 

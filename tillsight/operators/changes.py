@@ -36,6 +36,17 @@ def current_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def changed_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """``current`` store-days (with ``_from_changes``) after ``changes``, with the
+    figures each had before: ``was_gmv`` and ``was_trx``, null for a new one."""
+    rest = [c for c in COLUMNS if c not in KEY and c not in _PRIORITY]
+    stacked = current.select(*COLUMNS, "_from_changes", F.struct("gmv", "trx").alias("_was")).unionByName(
+        changes.select(*COLUMNS, F.lit(1).alias("_from_changes")), allowMissingColumns=True
+    )
+    best = stacked.groupBy(*KEY).agg(F.max(F.struct(*_PRIORITY, *rest)).alias("_v"), F.max("_was").alias("_was"))
+    return best.select(*KEY, "_v.*", F.col("_was.gmv").alias("was_gmv"), F.col("_was.trx").alias("was_trx"))
+
+
 def merge_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The merged daily_metrics table (snapshot with every change applied)."""
     return current_versions(snapshot, changes).select(*COLUMNS)

@@ -1,44 +1,53 @@
 """Keep stored daily KPI reports current from the daily_metrics change feed.
 
+Sales are kept as sums per store and calendar day, week and month. A batch of
+changes subtracts the old figures of the changed store-days from the sums of
+their periods and adds the new ones, then builds the reports of the anchors
+that compare one of these periods from the sums. The work follows the months
+with changes, not the age of the stream or the size of the history.
+
 State lives in one folder:
 
-* ``log/``: every change row received, partitioned by micro-batch id. A
-  reprocessed batch overwrites its own partition with the same rows, so the
-  log never double counts.
+* ``figures/``: the current version of every store-day in the months changed so
+  far; all other months are still those of the snapshot.
+* ``sums/``: the sums of all periods, by the month in which a period starts.
 * ``reports/``: the daily KPI report of the watched anchors, partitioned by
   anchor (see :mod:`tillsight.plans.store`).
 * ``stream/``: the streaming checkpoint (source offsets and committed batches).
-* ``base-<batch>/``: every ``compact_every`` batches, the snapshot with all
-  batches up to ``<batch>`` folded in; later batches merge onto the latest
-  complete base, so the work per batch does not grow with the stream's age.
-
-Each micro-batch appends to the log, finds the watched anchors whose compared
-periods contain a changed day, recomputes those anchors over the snapshot
-merged with the whole log (the latest ``updated_at`` wins, so any change of
-any age applies and replays are harmless) and rewrites only their
-partitions. No watermark is used: a restatement of any age must apply.
+
+A batch writes the first two as a new version of the months it touches, always
+from the versions before it (see :mod:`tillsight.plans.versions`). A batch that
+is processed again therefore subtracts and adds the same figures once. No
+watermark is used: a restatement of any age must apply.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.functions.dates import date_to_id
-from tillsight.operators.changes import COLUMNS, merge_changes
-from tillsight.operators.kpis import daily_kpi_report
+from tillsight.operators.changes import COLUMNS, changed_versions
+from tillsight.operators.kpis import kpi_report_from_rollup, period_rollup
 from tillsight.operators.periods import comparison_periods
 from tillsight.plans.groups import anchor_frame
-from tillsight.plans.store import exists, read_by_anchor, remove_own, write_by_anchor
+from tillsight.plans.store import exists, materialize, read_by_anchor, write_by_anchor
+from tillsight.plans.versions import MonthlyTable
 from tillsight.sources.schemas import SCHEMAS
-from pyspark.sql.types import LongType, StructField, StructType
 
 #: Layout version of the refresh state; a state folder written in another
 #: layout is never resumed.
-STATE_FORMAT = "kpi-refresh-v2"
+STATE_FORMAT = "kpi-refresh-v3"
+
+#: What figures hold beside a store-day: where its version comes from, and what it was before.
+WAS = "_from_changes int, was_gmv decimal(14,2), was_trx int"
+SUMS = "store string, grain string, start date, gmv decimal(24,2), trx bigint"
 
 REPORT_SCHEMA = (
     "store string, anchor date, pair string, metric string, current decimal(20,2), "
@@ -68,106 +77,87 @@ def affected_anchors(changed: DataFrame, anchors: list[dt.date]) -> list[dt.date
     return sorted(r["anchor"] for r in hit.collect())
 
 
+def _month() -> Column:
+    """The month (``yyyymm``) of a row's ``date_id``."""
+    return F.expr("CAST(date_id div 100 AS INT) AS month")
+
+
+def _start_month() -> Column:
+    return F.expr("year(start) * 100 + month(start)")
+
+
+def _months_before(anchor: dt.date) -> list[int]:
+    """The months in which the compared periods of an anchor start: its own and the one before."""
+    first = anchor.replace(day=1)
+    return [d.year * 100 + d.month for d in (first, first - dt.timedelta(days=1))]
+
+
 class KpiRefresher:
-    """Recomputes and stores the KPI report for the anchors a change touches."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        snapshot: DataFrame,
-        stores: DataFrame,
-        anchors: Iterable[dt.date],
-        state: str,
-        compact_every: int = 50,
-    ):
+    """Maintains the stored KPI reports of some anchors by the differences that changes make."""
+
+    def __init__(self, spark: SparkSession, snapshot: DataFrame, stores: DataFrame, anchors: Iterable[dt.date], state: str):
         self.spark = spark
         self.snapshot = snapshot
         self.stores = stores
         self.anchors = sorted(set(anchors))
         self.state = state.rstrip("/")
-        self.log_path = f"{self.state}/log"
         self.reports_path = f"{self.state}/reports"
-        self.compact_every = compact_every
-        self._made: list[str] = []
-
-    def log(self, after: int = -1, upto: int | None = None) -> DataFrame:
-        """Logged change rows of batches ``after < batch <= upto``."""
-        schema = StructType(SCHEMAS["daily_metrics_changes"].fields + [StructField("batch", LongType())])
-        if not exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], schema).select(*COLUMNS)
-        rows = self.spark.read.schema(schema).parquet(self.log_path).where(F.col("batch") > after)
-        if upto is not None:
-            rows = rows.where(F.col("batch") <= upto)
-        return rows.select(*COLUMNS)
-
-    def _base(self) -> int:
-        """Last batch folded into a complete base snapshot, or -1."""
-        done = [b for b in self._bases() if exists(self.spark, f"{self.state}/base-{b}/_SUCCESS")]
-        return max(done, default=-1)
-
-    def _bases(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.state)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(root)]
-        return [int(n[5:]) for n in names if n.startswith("base-") and n[5:].isdigit()]
-
-    def _snapshot_at(self, base: int) -> DataFrame:
-        if base < 0:
-            return self.snapshot
-        return self.spark.read.schema(SCHEMAS["daily_metrics"]).parquet(f"{self.state}/base-{base}")
+        versions = StructType(SCHEMAS["daily_metrics"].fields + spark.createDataFrame([], WAS).schema.fields)
+        self.figures = MonthlyTable(spark, f"{self.state}/figures", versions)
+        self.sums = MonthlyTable(spark, f"{self.state}/sums", spark.createDataFrame([], SUMS).schema)
+
+    def _versions(self, months: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """Current store-days of all ``months`` or those given, with ``_from_changes``."""
+        kept = list(self.figures.current(before))
+        month = _month()
+        rest = self.snapshot.where(~month.isin(kept))
+        if months is not None:
+            # Ranges of the key, unlike a month computed from it, reach the scan.
+            ranges = [F.col("date_id").between(m * 100, m * 100 + 99) for m in months if m not in kept]
+            rest = self.snapshot.where(reduce(or_, ranges, F.lit(False)))
+        columns = [*COLUMNS, "_from_changes"]
+        return self.figures.read(months, before).select(*columns).unionByName(rest.select(*COLUMNS, F.lit(0).alias("_from_changes")))
 
     def current(self) -> DataFrame:
-        """Current daily_metrics: the latest base snapshot merged with the
-        batches logged after it."""
-        base = self._base()
-        return merge_changes(self._snapshot_at(base), self.log(after=base))
-
-    def compact(self, upto: int) -> None:
-        """Fold every logged batch up to ``upto`` into a new base snapshot.
-
-        The base is complete only once its ``_SUCCESS`` marker exists, so a
-        failure midway leaves the previous base in use. Folding is a
-        latest-version merge, so reprocessing a folded batch changes nothing.
-        The base that this run wrote before is no longer read and removed.
-        """
-        base = self._base()
-        merged = merge_changes(self._snapshot_at(base), self.log(after=base, upto=upto))
-        merged.write.mode("overwrite").parquet(f"{self.state}/base-{upto}")
-        for old in self._made:
-            remove_own(self.spark, old)
-        self._made = [f"{self.state}/base-{upto}"]
+        """daily_metrics with every change so far."""
+        return self._versions().select(*COLUMNS)
 
     def rewrite(self, anchors: list[dt.date]) -> None:
+        """Store the reports of ``anchors`` anew from the sums of their periods."""
         if anchors:
-            write_by_anchor(daily_kpi_report(self.current(), self.stores, anchors), self.reports_path)
+            sums = self.sums.read({m for a in anchors for m in _months_before(a)})
+            write_by_anchor(kpi_report_from_rollup(sums, self.stores, anchors), self.reports_path)
 
     def initialize(self) -> None:
-        """Store the report of every watched anchor that has none, before any batch.
+        """Sum the snapshot, unless done, and store the report of every watched anchor that has none.
 
         An anchor's folder appears only when its rows are complete, so this also
         mends an interrupted first write and serves anchors added since.
         """
+        if not self.sums.folders():
+            self.sums.write(period_rollup(self.snapshot).withColumn("month", _start_month()), -1)
         self.rewrite([a for a in self.anchors if not exists(self.spark, f"{self.reports_path}/anchor={a.isoformat()}")])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: log the batch, then rewrite affected anchors."""
-        rows = batch.select(*COLUMNS).withColumn("batch", F.lit(batch_id).cast("long"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.log_path)
-        )
-        logged = f"{self.log_path}/batch={batch_id}"
-        if not exists(self.spark, logged):
+        """``foreachBatch`` handler: apply the differences of a batch to the sums and rewrite affected anchors."""
+        # Months, of figures and of periods, are as few as the calendar has.
+        months = [m for m, in batch.select(_month()).distinct().collect()]
+        if not months:
+            return
+        for table in (self.figures, self.sums):
+            table.forget(batch_id)
+        self.figures.write(changed_versions(self._versions(months, batch_id), batch).withColumn("month", _month()), batch_id)
+        new = self.figures.read(months)
+        difference = lambda c: (F.coalesce(c, F.lit(0)) - F.coalesce(f"was_{c}", F.lit(0))).alias(c)
+        changed = new.select("date_id", "unified_team_sk", difference("gmv"), difference("trx")).where("gmv <> 0 or trx <> 0")
+        added = materialize(period_rollup(changed).withColumn("month", _start_month()), "kpi_differences")
+        touched = [m for m, in added.select("month").distinct().collect()]
+        if not touched:
             return
-        changed = self.spark.read.schema(SCHEMAS["daily_metrics_changes"]).parquet(logged)
+        before = self.sums.read(touched, batch_id).withColumn("month", _start_month())
+        both = before.unionByName(added).groupBy("month", "store", "grain", "start")
+        self.sums.write(both.agg(F.sum("gmv").alias("gmv"), F.sum("trx").alias("trx")), batch_id)
         self.rewrite(affected_anchors(changed, self.anchors))
-        if batch_id - self._base() >= self.compact_every:
-            self.compact(batch_id)
 
     def result(self) -> DataFrame:
         report = read_by_anchor(self.spark, self.reports_path, _report_schema(self.spark))
@@ -196,7 +186,6 @@ def refresh_kpis(
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "300 seconds",
-    compact_every: int = 50,
 ):
     """Run the refresh stream over the change files at ``changes_path``.
 
@@ -205,7 +194,7 @@ def refresh_kpis(
     Returns the refresher (its :meth:`KpiRefresher.result` reads the stored
     reports) and the streaming query.
     """
-    refresher = KpiRefresher(spark, snapshot, stores, anchors, state, compact_every)
+    refresher = KpiRefresher(spark, snapshot, stores, anchors, state)
     refresher.initialize()
     reader = spark.readStream.schema(SCHEMAS["daily_metrics_changes"])
     if files_per_batch:
