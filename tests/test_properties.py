@@ -131,6 +131,10 @@ def test_every_request_is_answered_once(spark, odd, scratch):
                 "hours": {"chart", "periods_table"},
             }[r["endpoint"]]
             assert set(sections) == expected
+            listed = {"products": "table", "dayparts": "periods_table", "registers": "table", "categories": "category_donuts", "channels": "delivery_metrics"}
+            assert doc["counts"] == {name: sum(not row.get("is_total") for row in sections[listed[name]]) for name in doc["counts"]}
+            if "kpis" in sections:
+                assert sections["kpis"][0]["title"] == "GMV (Ingresos)" and sections["kpis"][0]["value_text"].startswith("$")
             if r["endpoint"] == "hours":
                 assert len(sections["chart"]) == 24
         else:

@@ -22,6 +22,7 @@ from tillsight.functions.sql import ANCHORS, span
 from tillsight.operators import (
     access,
     anomalies,
+    cards,
     changes,
     delivery,
     hours,
@@ -35,6 +36,7 @@ from tillsight.operators import (
     takings,
     trends,
 )
+from tillsight.plans import rollups
 from tillsight.plans import store as stored
 from tillsight.plans.groups import anchored_groups, report_groups
 from tillsight.session import fresh_dir, work_dir
@@ -192,6 +194,15 @@ def daily_kpi_report(spark: SparkSession, root: str, anchors=None) -> DataFrame:
     return kpis.daily_kpi_report(t.daily_metrics, t.unified_restaurant_map, _anchors(spark, root, anchors))
 
 
+def daily_report(spark: SparkSession, root: str, anchors=None, preset: str = "today") -> DataFrame:
+    """Every card of the daily sales page with its display texts, for every store and all stores."""
+    t, anchors = Tables(spark, root), _anchors(spark, root, anchors)
+    within = F.col("date_id").between(*periods.py_period_bounds(anchors))
+    rated = rollups.sales_with_rates(t.daily_metrics.where(within), t.upsell_metrics.where(within))
+    payments = rollups.delivery_days(t.daily_payment_metrics.where(within))
+    return cards.daily_report(rated, payments, t.unified_restaurant_map, anchors, preset)
+
+
 def kpi_scorecard_labels(spark: SparkSession, root: str, anchors=None) -> DataFrame:
     """Display texts of the KPI scorecard: values, changes and baselines."""
     return kpis.scorecard_labels(daily_kpi_report(spark, root, anchors))
