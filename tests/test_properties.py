@@ -86,7 +86,7 @@ def test_validation_counts_add_up(spark, odd, scratch):
     t = Tables(spark, odd)
     for name, n in totals.items():
         assert n == t.get(name).count()
-    kept = spark.read.parquet(os.path.join(scratch, "v", "tables", "product_mix_daily"))
+    kept = spark.read.parquet(os.path.join(scratch, "v", "product_mix_daily", "rows=kept"))
     assert kept.count() == kept.distinct().count()
 
 

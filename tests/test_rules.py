@@ -385,3 +385,23 @@ def test_integer_half_even_matches_decimal_rounding(spark):
         for n, d in pairs
     ]
     assert got == want
+
+
+@pytest.mark.parametrize("days", [[20240105, 20240301], [20240105, 20240230, 0, 20240301], [None, 20240105, 20240301], [None, None]])
+def test_sales_span_is_that_of_real_dates(spark, scratch, days):
+    import datetime as dt
+
+    from tillsight import jobs
+    from tillsight.sources.schemas import SCHEMAS
+    from tillsight.sources.tables import date_id_bounds
+
+    schema = SCHEMAS["daily_metrics"]
+    rows = [(d, *[None] * (len(schema) - 1)) for d in days]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/daily_metrics.parquet")
+    plan = date_id_bounds(spark, scratch, "daily_metrics")._jdf.queryExecution().toString()
+    assert "PushedAggregation: [MIN(date_id), MAX(date_id)]" in plan
+    if any(days):
+        assert jobs.sales_span(spark, scratch) == (dt.date(2024, 1, 5), dt.date(2024, 3, 1))
+    else:
+        with pytest.raises(ValueError):
+            jobs.sales_span(spark, scratch)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,10 @@ from tillsight.operators import (
     cards,
     changes,
     delivery,
+    history,
     hours,
     kpis,
+    levels,
     periods,
     products,
     quality,
@@ -35,13 +38,14 @@ from tillsight.operators import (
     requests,
     takings,
     trends,
+    usage,
 )
 from tillsight.plans import rollups
 from tillsight.plans import store as stored
 from tillsight.plans.groups import anchored_groups, report_groups
 from tillsight.session import fresh_dir, work_dir
 from tillsight.sources import validate
-from tillsight.sources.tables import Tables, table_path
+from tillsight.sources.tables import Tables, date_id_bounds, table_path
 from tillsight.streaming.refresh import REPORT_SCHEMA, STATE_FORMAT, refresh_kpis
 
 
@@ -58,24 +62,28 @@ def _version(df: DataFrame) -> str:
     return f"{row['n']}-{row['sum']}"
 
 
+def _real_dates(spark: SparkSession, root: str, name: str) -> tuple[dt.date, dt.date] | None:
+    """First and last real date of a table: the bounds of its keys, or a scan where these are no dates."""
+    day = lambda c: id_to_date(c).alias(c)
+    try:
+        lo, hi = date_id_bounds(spark, root, name).select(day("lo"), day("hi")).first()
+    except Py4JJavaError:  # a file without statistics
+        lo = hi = None
+    if lo is None or hi is None:
+        lo, hi = Tables(spark, root).get(name).select(id_to_date("date_id").alias("d")).agg(F.min("d"), F.max("d")).first()
+    return None if lo is None else (lo, hi)
+
+
 def sales_span(spark: SparkSession, root: str, *tables: str) -> tuple[dt.date, dt.date]:
     """First and last real business day of the fact ``tables`` (by default daily_metrics)."""
-    t = Tables(spark, root)
-    spans = [t.get(name).select(id_to_date("date_id").alias("d")).agg(F.min("d"), F.max("d")).first() for name in tables or ("daily_metrics",)]
-    known = [tuple(s) for s in spans if s[0] is not None]
+    known = [s for name in tables or ("daily_metrics",) if (s := _real_dates(spark, root, name))]
     return min(lo for lo, _ in known), max(hi for _, hi in known)
 
 
 def month_end_anchors(spark: SparkSession, root: str) -> list[dt.date]:
     """Last day of every month of the sales span, plus the span's last day."""
     lo, hi = sales_span(spark, root)
-    out = []
-    y, m = lo.year, lo.month
-    while (y, m) <= (hi.year, hi.month):
-        nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
-        out.append(min(nxt - dt.timedelta(days=1), hi))
-        y, m = nxt.year, nxt.month
-    return sorted(set(out + [hi]))
+    return sorted({min(end, hi) for end in periods.month_ends(lo, hi)})
 
 
 def _anchors(spark, root, anchors):
@@ -146,6 +154,26 @@ def principal_day_kpis(spark: SparkSession, root: str) -> DataFrame:
     return requests.principal_day_kpis(requests.scoped_requests(t.report_requests, t.users), t.daily_metrics)
 
 
+def figures_as_seen(spark: SparkSession, root: str) -> DataFrame:
+    """What every request for the daily page showed, beside the figures known now."""
+    t = Tables(spark, root)
+    return history.figures_as_seen(requests.scoped_requests(t.report_requests, t.users), t.daily_metrics, t.daily_metrics_changes)
+
+
+def dashboard_usage(spark: SparkSession, root: str, ranges=None, gap=dt.timedelta(minutes=30), out: str | None = None) -> DataFrame:
+    """Distinct users, visits and requests per store over date ranges (default: each
+    month of the log and its whole span), from daily summaries written to ``out``,
+    a new folder (default: one under the shared checkpoint folder)."""
+    t = Tables(spark, root)
+    scoped = requests.scoped_requests(t.report_requests, t.users)
+    summaries = stored.write_table(usage.usage_summaries(scoped, t.users, gap), out or fresh_dir(spark, "usage"))
+    if ranges is None:
+        lo, hi = summaries.agg(F.min("day"), F.max("day")).first()
+        ends = [] if lo is None else periods.month_ends(lo, hi)
+        ranges = [(end.replace(day=1), end) for end in ends] + [(lo, hi)] * bool(ends)
+    return usage.usage_of_ranges(summaries, t.unified_restaurant_map, ranges)
+
+
 # ---------------------------------------------------------------- daily KPIs
 
 
@@ -475,6 +503,11 @@ def like_for_like_growth(spark: SparkSession, root: str) -> DataFrame:
     return trends.like_for_like_growth(t.daily_metrics, t.unified_restaurant_map)
 
 
+def sales_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The days from which a store lastingly sells more or less than before."""
+    return levels.sales_level_shifts(Tables(spark, root).daily_metrics)
+
+
 def forecast_store_sales(spark: SparkSession, root: str, as_of: dt.date | None = None, horizon: int = 14) -> DataFrame:
     """Expected sales and orders of every open store for the days after ``as_of``
     (default: the last day with sales)."""

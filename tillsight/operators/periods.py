@@ -93,6 +93,12 @@ def py_period_bounds(anchors: Iterable[dt.date]) -> tuple[int, int]:
     return py_date_id(first), py_date_id(last)
 
 
+def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
+    """The last day of every month from that of ``first`` to that of ``last``."""
+    months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
+    return [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in months]
+
+
 def grain_keys(day: str) -> Column:
     """Generator column giving each dated row (``day`` column name) its day, week
     and month period keys."""

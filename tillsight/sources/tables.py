@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.sources.schemas import SCHEMAS
 
@@ -34,6 +35,22 @@ def read_table(spark: SparkSession, root: str, name: str, properties: dict | Non
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def date_id_bounds(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The least and greatest ``date_id`` of a table (``lo``, ``hi``).
+
+    For files, both come from the statistics that each one holds, without its
+    data; the settings for that stay in a session of their own. A file whose
+    dates are all null has none, and the query fails.
+    """
+    bounds = [F.min("date_id").alias("lo"), F.max("date_id").alias("hi")]
+    if is_jdbc(root):
+        return read_table(spark, root, name).agg(*bounds)
+    own = spark.newSession()
+    own.conf.set("spark.sql.sources.useV1SourceList", "")
+    own.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return read_table(own, root, name).agg(*bounds)
+
+
 def _date_near(date_id: int) -> dt.date:
     """The date of a ``date_id``, with month and day moved into their bounds."""
     year, month, day = min(max(date_id // 10000, 1), 9998), min(max(date_id // 100 % 100, 1), 12), max(date_id % 100, 1)
