@@ -30,7 +30,7 @@ from tillsight.llm.segments import ragged, segment
 from tillsight.llm.shared import read, text_bytes, with_computed, written
 
 #: Text bytes aligned at once: both tokenizations of them are in memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
 #: Segments of up to this many characters are remembered; when there are so many, those not met again since the last time are forgotten.
 KNOWN_LENGTH, KNOWN = 32, 60_000
 
@@ -50,11 +50,14 @@ class Encoder:
         """The ids of each text as 32-bit integers in a row."""
         if len(self.known) > KNOWN:
             self.older, self.known = self.known, {}
-        out = [self.known.get(t) or self.older.get(t) for t in texts]
-        new = [i for i, ids in enumerate(out) if ids is None]
+        out = list(map(self.known.get, texts))
+        missing = [i for i, ids in enumerate(out) if ids is None]
+        for i in missing:
+            out[i] = self.older.get(texts[i])
+        new = [i for i in missing if out[i] is None]
         for i, ids in zip(new, self.encode([texts[i] for i in new])):
             out[i] = array("i", ids).tobytes()
-        self.known.update((t, ids) for t, ids in zip(texts, out) if len(t) <= KNOWN_LENGTH)
+        self.known.update((texts[i], out[i]) for i in missing if len(texts[i]) <= KNOWN_LENGTH)
         return out
 
 
@@ -69,8 +72,9 @@ class Tokens:
     def __init__(self, segments: pa.Array, first: np.ndarray, encoder: Encoder, skip: int = 0):
         coded = segments.dictionary_encode()
         self.codes, self.first = coded.indices.to_numpy(), first
-        found = encoder([w[skip:] for w in coded.dictionary.to_pylist()])
-        self.starts = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64) // 4]).astype(np.int64)
+        words = pc.utf8_slice_codeunits(coded.dictionary, skip) if skip else coded.dictionary
+        found = encoder(words.to_numpy(zero_copy_only=False).tolist())
+        self.starts = np.concatenate([[0], np.cumsum(list(map(len, found)), dtype=np.int64) // 4]).astype(np.int64)
         self.ids = np.frombuffer(b"".join(found), np.int32)
         held, at = text_bytes(encoder.pieces)
         self.sizes = (at[1:] - at[:-1])[self.ids]
