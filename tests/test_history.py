@@ -101,3 +101,17 @@ def test_daily_page_of_the_day_before(spark, small):
     page = pages["yesterday", anchor].where("store = 'all'").collect()
     assert {r.period for r in page if r.section == "delivery_metrics"} == {"Ayer"}
     assert [sum(r.section == s for r in page) for s in ("kpis", "secondary_metrics")] == [12, 16]
+
+
+def test_a_register_may_have_the_name_shown_for_none(spark):
+    from tillsight.operators import anomalies
+
+    orders = [10, 11, 12, 10, 11, 12, 10, 500]
+    sales = [(20240101 + i, "A", f"{kind}{i}", Decimal(100), n) for kind in ("named", "unknown") for i, n in enumerate(orders)]
+    shifts = [(20240101 + i, "A", f"named{i}", "Sin Nombre", None, "Principal") for i in range(len(orders))]
+    got = anomalies.register_shift_outliers(
+        spark.createDataFrame(sales, "date_id int, unified_team_sk string, session_sk_n string, gmv decimal(14,2), trx int"),
+        spark.createDataFrame(shifts, "date_id int, unified_team_sk string, session_sk_n string, caja string, session_name string, pos_config_category_name string"),
+    )
+    assert {(r.session_sk_n, r.measure, r.side) for r in got.collect() if r.measure == "trx"} == {("named7", "trx", "high")}
+    assert all(r.session_sk_n.startswith("named") for r in got.collect())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import date_to_id, id_to_date
 from tillsight.functions.numbers import MONEY_SUM, ratio_half_up
 from tillsight.functions.sql import aov_half_up, date_of, id_of
-from tillsight.operators.registers import LABEL_REGISTERS_SQL, NO_NAME, label_registers
+from tillsight.operators.registers import LABEL_REGISTERS_SQL, label_registers
 
 #: Money and count column of each fact table that can show a sale.
 _SALES = {
@@ -58,13 +58,13 @@ def register_shift_outliers(session_sales: DataFrame, sessions_dim: DataFrame, k
     Quartiles are interpolated between neighbouring values and kept exact:
     four times a quartile is a sum of whole multiples of two values.
     """
-    shifts = label_registers(session_sales.select("date_id", "unified_team_sk", "session_sk_n", "gmv", "trx").distinct(), sessions_dim)
+    shifts = label_registers(session_sales.select("date_id", "unified_team_sk", "session_sk_n", "gmv", "trx").distinct(), sessions_dim, no_name=None)
     ticket = F.when(F.col("gmv").isNotNull() & (F.col("trx") > 0), ratio_half_up("gmv", "trx"))
     values = F.array(
         F.struct(F.lit("trx").alias("measure"), F.col("trx").cast(MONEY_SUM).alias("value")),
         F.struct(F.lit("aov").alias("measure"), ticket.alias("value")),
     )
-    rows = shifts.where(F.col("register") != NO_NAME).select("date_id", "unified_team_sk", "session_sk_n", "register", F.inline(values)).where("value is not null")
+    rows = shifts.where("register is not null").select("date_id", "unified_team_sk", "session_sk_n", "register", F.inline(values)).where("value is not null")
     group = Window.partitionBy("unified_team_sk", "register", "measure")
     placed = rows.withColumns({"at": F.row_number().over(group.orderBy("value")) - 1, "n": F.count("*").over(group)})
 
@@ -86,6 +86,7 @@ def register_shift_outliers(session_sales: DataFrame, sessions_dim: DataFrame, k
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs return.
 
+_NAMED_SQL = LABEL_REGISTERS_SQL.replace("'Sin Nombre'", "NULL")
 _STACKED = " UNION ALL ".join(
     f"SELECT unified_team_sk AS s, {date_of('date_id')} AS d, '{name}' AS source, coalesce({money} > 0, false) OR coalesce({count} > 0, false) AS sold "
     f"FROM {name} WHERE unified_team_sk IS NOT NULL AND date_id BETWEEN 10000101 AND 99991231"
@@ -111,7 +112,7 @@ SELECT s AS unified_team_sk, {id_of('d')} AS date_id, status, sources, count(*)
 """
 
 REGISTER_SHIFT_OUTLIERS_SQL = f"""
-WITH shifts AS (SELECT DISTINCT * FROM ({LABEL_REGISTERS_SQL}) l WHERE register <> 'Sin Nombre'),
+WITH shifts AS (SELECT DISTINCT * FROM ({_NAMED_SQL}) l WHERE register IS NOT NULL),
 vals AS (
   SELECT date_id, unified_team_sk, session_sk_n, register, 'trx' AS measure, CAST(trx AS DECIMAL(20,2)) AS value FROM shifts WHERE trx IS NOT NULL
   UNION ALL
