@@ -36,6 +36,7 @@ from tillsight.operators import (
     rates,
     registers,
     requests,
+    statements,
     takings,
     trends,
     usage,
@@ -521,6 +522,14 @@ def takings_report(spark: SparkSession, root: str, start=None, end=None) -> Data
     return takings.takings_report(t.daily_payment_metrics, t.daily_metrics, t.unified_restaurant_map, start, end)
 
 
+def monthly_store_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end statement of every store, from figures after the change feed."""
+    t = Tables(spark, root)
+    return statements.monthly_store_statement(
+        t.daily_metrics, t.daily_metrics_changes, t.daily_payment_metrics, t.product_mix_daily, t.dim_product, t.sales_by_hour, t.unified_restaurant_map
+    )
+
+
 def store_day_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days without a daily_metrics row, told apart as closed days or missing loads."""
     t = Tables(spark, root)
