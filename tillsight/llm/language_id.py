@@ -25,6 +25,8 @@ from tillsight.llm.shared import read, text_bytes, with_computed, written
 TEXT_WEIGHT = 0.25
 #: Pages that the next wider group weighs as much as.
 SMOOTHING = 5.0
+#: A host, suffix or declaration on more than one in so many pages is frequent; there are fewer of them than this.
+FREQUENT = 1000
 #: Smallest probability with which a language is accepted.
 ACCEPTED = 0.5
 
@@ -65,6 +67,21 @@ def _softmax(logs: str) -> str:
     return f"transform(array({raised}), e -> transform(e, x -> x / aggregate(e, 0D, (a, y) -> a + y)))[0]"
 
 
+def _with_sums(rows: DataFrame, told: DataFrame, key: str, sums: Column, into: str, pages: int) -> DataFrame:
+    """``rows`` with the ``sums`` over all ``told`` of the same ``key``; null where the key is.
+
+    Sums of frequent keys are few enough to be broadcast, so their rows, and those
+    without a key, are spread over all tasks by ``id``; only rare keys are shuffled together.
+    """
+    groups = told.where(F.col(key).isNotNull()).groupBy(key).agg(sums.alias(into), F.count("*").alias("n"))
+    frequent = F.col("n") > pages / FREQUENT
+    often = F.broadcast(groups.where(frequent).select(key, F.col(into).alias("often")))
+    rare = groups.where(~frequent).select(key, into, F.lit(0).cast("long").alias("spread"))
+    alone = F.col(key).isNull() | F.col("often").isNotNull()
+    spread = rows.join(often, key, "left").withColumn("spread", F.when(alone, F.xxhash64("id")).otherwise(F.lit(0)))
+    return spread.join(rare, [key, "spread"], "left").withColumn(into, F.coalesce("often", into)).drop("often", "spread")
+
+
 def identify(rows: DataFrame, model: LanguageModel) -> DataFrame:
     """The language of each of ``rows``.
 
@@ -83,20 +100,19 @@ def identify(rows: DataFrame, model: LanguageModel) -> DataFrame:
         .select("id", "declared", "suffix", "host", "logs", F.expr(_softmax("logs")).alias("own")), "language-evidence",
     )
     sums = lambda: F.expr(f"array({', '.join(f'coalesce(sum(get(own, {i})), 0D)' for i in range(n))})")
-    everywhere = written(told.agg(sums().alias("all")), "language-evidence").first()[0]
+    everywhere, pages = written(told.agg(sums().alias("all"), F.count("*").alias("n")), "language-evidence").first()
     total = sum(everywhere)
     overall = F.array(*[F.lit((x + 1) / (total + n)) for x in everywhere])
-    by_suffix = told.where("suffix is not null").groupBy("suffix").agg(sums().alias("suffix_sums"))
-    by_host = told.where("host is not null").groupBy("host").agg(sums().alias("host_sums"))
-    by_claim = told.where("declared is not null").groupBy("declared").agg(sums().alias("claim_sums"))
+    grouped = told
+    for key, into in (("host", "host_sums"), ("suffix", "suffix_sums"), ("declared", "claim_sums")):
+        grouped = _with_sums(grouped, told, key, sums(), into, pages)
     lean = lambda sums, wider: (
         f"transform(array(coalesce({sums}, array_repeat(0D, {n}))), s -> zip_with(s, {wider}, (x, w) -> "
         f"(x + {SMOOTHING}D * w) / (aggregate(s, 0D, (a, y) -> a + y) + {SMOOTHING}D)))[0]"
     )
     others = "zip_with(host_sums, coalesce(own, array_repeat(0D, size(host_sums))), (s, o) -> greatest(s - o, 0D))"
     joined = (
-        told.join(by_host, "host", "left").join(by_suffix, "suffix", "left").join(by_claim, "declared", "left")
-        .withColumn("overall", overall)
+        grouped.withColumn("overall", overall)
         .withColumn("at_suffix", F.expr(lean("suffix_sums", "overall")))
         .withColumn("at_host", F.expr(lean(others, "at_suffix")))
         .withColumn("everywhere", F.array(*[F.lit(float(x)) for x in everywhere]))
@@ -116,19 +132,23 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, hidden, " ")
 
 
+def page_evidence(pages: DataFrame) -> DataFrame:
+    """What each page tells: ``id``, its visible ``text``, the language it has ``declared``, its ``host`` and
+    the ``suffix`` of that; null where a page (or its address) is null or does not say."""
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    claim = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
+    known = lambda c: F.when(c != "", c)
+    return pages.select(
+        F.col("page_id").alias("id"), visible_text(F.col("html")).alias("text"), known(claim).alias("declared"),
+        known(host).alias("host"), known(F.regexp_extract(host, r"\.([^.]+)$", 1)).alias("suffix"),
+    )
+
+
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every page: ``page_id``, ``language``, ``probability`` and ``accepted``.
 
     Letter models come from all documents with a language label.
     """
     model = fit(read(spark, root, "documents"))
-    pages = read(spark, root, "pages")
-    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    claim = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
-    known = lambda c: F.when(c != "", c)
-    rows = with_likelihoods(
-        pages.select(F.col("page_id").alias("id"), "html", known(claim).alias("declared"), known(host).alias("host"),
-                     known(F.regexp_extract(host, r"\.([^.]+)$", 1)).alias("suffix")),
-        model, visible_text(F.col("html")),
-    )
-    return identify(rows.drop("html"), model).withColumnRenamed("id", "page_id")
+    rows = with_likelihoods(page_evidence(read(spark, root, "pages")), model, F.col("text"))
+    return identify(rows.drop("text"), model).withColumnRenamed("id", "page_id")
