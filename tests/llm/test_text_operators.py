@@ -245,7 +245,8 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     vectors = np.concatenate([base, base[:30] + pick.standard_normal((30, 24)) * 0.15, crowd, base[:5] * 3, base[:5]])
     rows = [(i, v.tolist(), int(i % 2 == 0 or i > 90)) for i, v in enumerate(vectors)]
     rows += [(900, None, 1), (901, [0.0] * 24, 1), (902, [float("nan")] * 24, 1), (903, rows[0][1], None), (904, [1.0, None], 1), (905, [], 1), (906, [1.0, 0.0], 1)]
-    monkeypatch.setattr(embedding_dedup, "PART", 50)  # crowded cells are compared in parts
+    monkeypatch.setattr(embedding_dedup, "PART", 50)  # crowded cells are searched and compared in parts
+    monkeypatch.setattr(embedding_dedup, "SEARCHED", 100)
     got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_vectors(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -261,6 +262,21 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert got == {i: (int(near[i].sum()), int(root[i])) for i in range(len(vectors))} | {i: (0, i) for i in range(900, 907)}
 
 
+def test_points_with_company_match_all_pairs():
+    pick = np.random.default_rng(5)
+    for count, spread in ((0, 1), (1, 1), (400, 1), (3000, 1), (3000, 0.01)):
+        points = np.concatenate([pick.standard_normal((count, 8)) * spread, pick.standard_normal((count // 9, 8)) * 0.1 + 1])
+        gaps = np.sqrt(((points[:, None, :4] - points[None, :, :4]) ** 2).sum(-1) + ((points[:, None, 4:] - points[None, :, 4:]) ** 2).sum(-1))
+        np.fill_diagonal(gaps, np.inf)
+        assert (embedding_dedup._accompanied(points, 0.6) == (gaps <= 0.6).any(axis=1)).all()
+
+
+def test_very_large_and_small_vectors_are_compared(spark):
+    rows = [(1, [1e300, 2e300], 1), (2, [1e-300, 2e-300], 1), (3, [1.0, -2.0], 1)]
+    got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
+
+
 def test_quotations_rebuild_conversations(spark):
     quote = lambda text: "\n".join(f"> {line}" for line in text.split("\n"))
     first = "Where is the key?\nI looked everywhere."

@@ -4,9 +4,13 @@ Unit vectors are rotated and split into blocks. If two lie within a distance,
 their blocks share its square between them, so in at least one block they lie
 within that block's even share. Each block is a range join on a coarse grid: a
 vector is listed in every cell within half the block's distance, and a close
-pair meets in the cell of its midpoint. The pair is checked exactly there, in
-the first block that brings it together, so every link counts once. Tasks hand
-on sums and local components, never the pairs of a dense group.
+pair meets in the cell of its midpoint.
+
+First only the coordinates of the block travel, at half precision, and each cell
+is searched for vectors that have another one within the block's share. Few have.
+Only these are then fetched in full, and their pairs checked exactly, in the first
+block that brings them together, so every link counts once. Tasks hand on vectors,
+sums and local components, never the pairs of a dense group.
 """
 
 from __future__ import annotations
@@ -27,8 +31,11 @@ BLOCK = 8
 GRID = 4
 #: Side of a grid cell, in standard deviations of a coordinate.
 SIDE = 2.4
-#: Vectors of a crowded cell are compared in parts of about this many.
+#: Vectors of a crowded cell are searched, and then compared, in parts of about this many.
+SEARCHED = 20_000
 PART = 1000
+#: So few vectors are compared with each other directly.
+FEW = 128
 
 
 def _rotation(size: int) -> np.ndarray:
@@ -59,6 +66,58 @@ def _listed(points: np.ndarray, reach: float, side: float) -> tuple[np.ndarray,
     return np.concatenate(rows), np.concatenate(cells)
 
 
+def _units(vectors: pa.Array, size: int) -> np.ndarray:
+    """The vectors of ``size`` components at length 1; scaled first, as squares may leave the range of numbers."""
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _accompanied(points: np.ndarray, radius: float) -> np.ndarray:
+    """Which points have another one within ``radius``.
+
+    Space is halved, with a seam in which points belong to both halves, until
+    few points are left or all lie close together.
+    """
+    # Points that share a cell of this diameter are close enough.
+    tiny = np.floor(points * (np.sqrt(points.shape[1]) / radius)).astype(np.int64)
+    _, at, count = np.unique(tiny, axis=0, return_inverse=True, return_counts=True)
+    found = count[at.reshape(-1)] > 1
+    todo = [np.arange(len(points))]
+    while todo:
+        rows = todo.pop()
+        asked = rows[~found[rows]]
+        if len(asked) == 0 or len(rows) < 2:
+            continue
+        own = points[rows]
+        low, high = own.min(axis=0), own.max(axis=0)
+        widest = (high - low).argmax()
+        if len(rows) > FEW and high[widest] - low[widest] > 2 * radius:
+            place, middle = own[:, widest], (low[widest] + high[widest]) / 2
+            todo += [rows[place <= middle + radius / 2], rows[place >= middle - radius / 2]]
+            continue
+        squares = (own**2).sum(axis=1)
+        for start in range(0, len(asked), 256):
+            some = asked[start : start + 256]
+            gaps = (points[some] ** 2).sum(axis=1)[:, None] + squares - 2 * points[some] @ own.T
+            found[some] = (gaps <= radius**2 + 1e-9).sum(axis=1) > 1  # each is near itself
+    return found
+
+
+def _in_parts(places: DataFrame, cell: list[str], size: int) -> DataFrame:
+    """``places`` with ``low`` and ``high``: in a cell of over twice ``size`` rows, every part meets every other one and itself."""
+    crowded = written(
+        places.groupBy(*cell).count().where(F.col("count") > 2 * size).select(*cell, F.ceil(F.col("count") / size).cast("int").alias("parts")), "vectors"
+    )
+    return (
+        places.join(crowded, cell, "left")
+        .withColumn("part", F.pmod(F.xxhash64("rep"), F.coalesce("parts", F.lit(1))).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .drop("parts", "other")
+    )
+
+
 def _linked(units: np.ndarray, space: int, cell: int, part: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that are linked and belong to this block and cell."""
     size = units.shape[1]
@@ -116,41 +175,39 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
     def place(batches):
         for batch in batches:
-            lists = batch.column("v")
-            sizes = lists.value_lengths().to_numpy()
-            for size in np.unique(sizes):
-                own = batch.filter(pa.array(sizes == size))
-                units = own.column("v").flatten().to_numpy().reshape(-1, size)
-                units = units / np.linalg.norm(units, axis=1, keepdims=True)
-                turned, blocks = units @ _rotation(int(size)), _blocks(int(size))
+            sizes = batch.column("v").value_lengths().to_numpy()
+            for size in map(int, np.unique(sizes)):
+                own = batch.filter(pa.array(sizes == size)).select(["label", "rep"])
+                turned = _units(batch.column("v").filter(pa.array(sizes == size)), size) @ _rotation(size)
+                blocks = _blocks(size)
                 reach = np.sqrt(2 * (1 - threshold) / len(blocks)) / 2
                 for space, block in enumerate(blocks):
                     at, cells = _listed(turned[:, block][:, :GRID], reach, SIDE / np.sqrt(size))
-                    for a in range(0, len(at), 5000):
-                        some = own.take(pa.array(at[a : a + 5000]))
-                        n = some.num_rows
-                        yield pa.RecordBatch.from_arrays(
-                            [some.column("label"), pa.array([int(size)] * n, pa.int32()), pa.array([space] * n, pa.int32()), pa.array(cells[a : a + n]),
-                             some.column("rep"), some.column("copies"), pa.array([u.tobytes() for u in units[at[a : a + n]]], pa.binary())],
-                            names=["label", "size", "space", "cell", "rep", "copies", "unit"],
-                        )
-
-    places = written(
-        distinct.mapInArrow(place, f"label {label_type}, size int, space int, cell long, rep long, copies long, unit binary"), "vectors"
-    )
+                    points = turned[at, block].astype(np.float16)
+                    some, n = own.take(pa.array(at)), len(at)
+                    yield pa.RecordBatch.from_arrays(
+                        [some.column("label"), pa.array([size] * n, pa.int32()), pa.array([space] * n, pa.int32()), pa.array(cells),
+                         some.column("rep"), pa.array([p.tobytes() for p in points], pa.binary())],
+                        names=["label", "size", "space", "cell", "rep", "point"],
+                    )
+
     cell = ["label", "size", "space", "cell"]
-    crowded = places.groupBy(*cell).count().where(f"count > {2 * PART}").select(*cell, F.ceil(F.col("count") / PART).cast("int").alias("parts"))
-    # In a crowded cell every part meets every other one and itself.
-    dealt = (
-        places.join(crowded, cell, "left")
-        .withColumn("part", F.pmod(F.xxhash64("rep"), F.coalesce("parts", F.lit(1))).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    )
+    listed = f"label {label_type}, size int, space int, cell long, rep long"
+
+    def search(table: pa.Table) -> pa.Table:
+        points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.float16).reshape(table.num_rows, -1).astype(np.float64)
+        share = 2 * (1 - threshold) / len(_blocks(table.column("size")[0].as_py()))
+        rounding = np.sqrt(points.shape[1]) * 2.0**-11
+        return table.select([*cell, "rep"]).filter(pa.array(_accompanied(points, np.sqrt(share) + rounding)))
+
+    places = distinct.mapInArrow(place, f"{listed}, point binary")
+    near = _in_parts(places, cell, SEARCHED).groupBy(*cell, "low", "high").applyInArrow(search, listed)
+    near = written(near.distinct(), "vectors")
+    dealt = _in_parts(near, cell, PART).join(distinct.select("label", "rep", "copies", "v"), ["label", "rep"])
 
     def compare(table: pa.Table) -> pa.Table:
         first = {c: table.column(c)[0].as_py() for c in ("space", "cell", "size", "low", "high")}
-        units = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(-1, first["size"])
+        units = _units(table.column("v").combine_chunks(), first["size"])
         part = table.column("part").to_numpy()
         rep, copies = table.column("rep").to_numpy(), table.column("copies").to_numpy()
         if first["low"] != first["high"] and part.min() == part.max():
@@ -165,7 +222,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         some = links > 0
         return pa.table({"rep": rep[some], "links": links[some].astype(np.int64), "root": root[some]})
 
-    found = written(dealt.drop("parts", "other").groupBy(*cell, "low", "high").applyInArrow(compare, "rep long, links long, root long"), "vectors")
+    found = written(dealt.groupBy(*cell, "low", "high").applyInArrow(compare, "rep long, links long, root long"), "vectors")
     parts = connected_components(found, "rep", "root")
     known = (
         distinct.join(found.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left")
