@@ -44,6 +44,7 @@ from tillsight.operators import (
 from tillsight.plans import rollups
 from tillsight.plans import store as stored
 from tillsight.plans.groups import anchored_groups, report_groups
+from tillsight.plans.versions import MonthlyTable
 from tillsight.session import fresh_dir, work_dir
 from tillsight.sources import validate
 from tillsight.sources.tables import Tables, date_id_bounds, table_path
@@ -568,13 +569,16 @@ def load_and_validate_tables(spark: SparkSession, root: str, out: str | None = N
 
 
 def upsert_daily_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the change feed into the snapshot and write the merged table to
-    ``out``, a new folder (default: one under the shared checkpoint folder).
-    Applying the same changes again gives the same table."""
+    """Merge the change feed into the table stored by month under ``out`` (default:
+    a new folder under the shared checkpoint folder) and return the merged table.
+
+    A new folder starts from the snapshot; in one written before, only months
+    with newer versions are written again. Earlier versions of a month stay, for
+    readers that still use them."""
     t = Tables(spark, root)
-    out = out or fresh_dir(spark, "merged_daily_metrics")
-    changes.merge_changes(t.daily_metrics, t.daily_metrics_changes).write.parquet(out)
-    return spark.read.schema(t.daily_metrics.schema).parquet(out)
+    table = MonthlyTable(spark, out or fresh_dir(spark, "merged_daily_metrics"), changes.STORED)
+    changes.merge_into(table, t.daily_metrics, t.daily_metrics_changes)
+    return table.read().select(*changes.COLUMNS)
 
 
 def restated_days(spark: SparkSession, root: str) -> DataFrame:

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillsight.plans.versions import MonthlyTable
 from tillsight.sources.schemas import SCHEMAS
 
 KEY = ["date_id", "unified_team_sk"]
 COLUMNS = [f.name for f in SCHEMAS["daily_metrics"].fields]
+#: A stored version also tells whether it came from the change feed, which decides ties.
+STORED = T.StructType([*SCHEMAS["daily_metrics"].fields, T.StructField("_from_changes", T.IntegerType())])
 _PRIORITY = ["updated_at", "_from_changes", "gmv", "trx"]
 
 
@@ -52,6 +56,32 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return current_versions(snapshot, changes).select(*COLUMNS)
 
 
+def merge_into(table: MonthlyTable, snapshot: DataFrame, changes: DataFrame) -> list[int]:
+    """Bring the stored ``table`` (of :data:`STORED`) up to date and return the months that were written.
+
+    An empty table starts from ``snapshot``. Later on only months in which some
+    change beats the stored version are read in full and written anew, so
+    applying the same changes again writes nothing.
+    """
+    month = F.expr("coalesce(date_id div 100, 0)").cast("int")
+    held = table.folders()
+    if not held:
+        table.write(current_versions(snapshot, changes).withColumn("month", month), 0)
+        return sorted(table.current())
+    rest = [c for c in COLUMNS if c not in KEY and c not in _PRIORITY]
+    version = F.struct(*_PRIORITY, *rest)
+    fed = changes.select(*COLUMNS, F.lit(1).alias("_from_changes"))
+    # Months are few, however many rows there are.
+    told = [r[0] for r in fed.select(month).distinct().collect()]
+    stored = table.read(told)
+    newest = fed.groupBy(*KEY).agg(F.max(version).alias("new")).join(stored.select(*KEY, version.alias("old")), KEY, "left")
+    stale = [r[0] for r in newest.where("old is null or new > old").select(month).distinct().collect()]
+    if stale:
+        merged = changed_versions(table.read(stale), changes.where(month.isin(stale)))
+        table.write(merged.withColumn("month", month), max(v for _, v, _ in held) + 1)
+    return sorted(stale)
+
+
 def restated_days(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Store-days whose current figures differ from the snapshot, and store-days
     that exist only in the changes (``is_new``)."""
