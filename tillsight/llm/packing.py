@@ -133,9 +133,9 @@ def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def with_token_count(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
-    """``docs`` with the number of tokens of each whole text, an end token included."""
+    """``docs`` with the number of tokens of each whole text, an end token included, in place of the text."""
     compute = lambda texts: [pa.array(Encoded(texts, tokenizer).counts + 1)]
-    return with_computed(docs, F.col(text), compute, [T.StructField(into, T.LongType())], limit=BLOCK_BYTES)
+    return with_computed(docs, F.col(text), compute, [T.StructField(into, T.LongType())], limit=BLOCK_BYTES, without=[text])
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

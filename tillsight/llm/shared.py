@@ -81,14 +81,15 @@ def with_computed(
     fields: Sequence[T.StructField],
     inputs: Sequence[Column] = (),
     limit: int = SLICE_BYTES,
+    without: Sequence[str] = (),
 ) -> DataFrame:
-    """``df`` with the columns ``fields``, computed from ``text`` and ``inputs``.
+    """``df`` with the columns ``fields``, computed from ``text`` and ``inputs``, and without those named in ``without``.
 
     ``compute`` gets Arrow arrays of texts (null counts as empty) and inputs
     and returns one array per field. A column of ``df`` named as a new one is
     replaced; all others pass through, whatever their names.
     """
-    new = {f.name.lower() for f in fields}
+    new = {name.lower() for name in (*without, *(f.name for f in fields))}
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in new]
     packed = df.select(
         F.struct(*kept, F.lit(0).alias("__")).alias("row"),
