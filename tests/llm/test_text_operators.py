@@ -65,6 +65,12 @@ def test_near_fingerprints_match_all_pairs(spark):
         assert {(r.a, r.b) for r in simhash.near_fingerprints(prints, distance).collect()} == want
 
 
+def test_listed_fingerprints_are_never_broadcast(spark, scratch):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{scratch}/prints")
+    plan = simhash.near_fingerprints(spark.read.parquet(f"{scratch}/prints"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copies_are_one_group(spark):
     long = _text(1, 4000)
     docs = _docs(spark, [long, long.replace("sun", "sun", 1) + " end", _text(2, 4000), None, " \n"])

@@ -92,7 +92,8 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     right = listed.select("point", F.col("fingerprint").alias("b"), F.col("home").alias("home_b"))
     # Two fingerprints of one home meet at all its points; only the home itself counts.
     near = f"a < b and bit_count(a ^ b) <= {max_distance} and (home_a <> home_b or point = home_a)"
-    return left.join(right, "point").where(near).select("a", "b").distinct()
+    # Spark takes the listing for as small as the fingerprints it comes from, and would broadcast it.
+    return left.join(right.hint("merge"), "point").where(near).select("a", "b").distinct()
 
 
 def simhash_duplicates(
