@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,25 @@ def test_restaurant_user_never_sees_another_store(spark):
     assert [r["unified_team_sk"] for r in rows] == ["UT1"]
 
 
+def test_rows_of_every_store_take_little_space(spark, scratch):
+    scopes = spark.range(200).selectExpr(
+        "id as request_id", "if(id % 4 = 0, 'UT1', 'all') as effective_store", "if(id % 10 = 9, 'no_store', null) as deny_reason")
+    daily = spark.range(12000).selectExpr(
+        "int(20240101 + id) as date_id", "concat('UT', id % 8) as unified_team_sk",
+        "cast(pmod(hash(id), 1000000) / 100 as decimal(14,2)) as gmv", "pmod(hash(-id), 1000) as trx")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many requests
+    try:
+        access.secure_rows(scopes, daily).write.parquet(f"{scratch}/rows")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    sees = "deny_reason is null and (effective_store = 'all' or effective_store = unified_team_sk)"
+    want = scopes.crossJoin(daily).where(sees).select(rows.columns)
+    assert rows.exceptAll(want).count() == want.exceptAll(rows).count() == 0
+    size = sum(f.stat().st_size for f in Path(scratch, "rows").glob("*.parquet"))
+    assert size < rows.count(), f"{size / rows.count()} bytes a row"
+
+
 def test_compared_periods_of_a_leap_day_anchor(spark):
     got = {
         (r["pair"], r["side"]): (r["start"], r["end"])
