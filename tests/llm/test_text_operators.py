@@ -71,6 +71,12 @@ def test_listed_fingerprints_are_never_broadcast(spark, scratch):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_reach_their_texts_without_broadcast(spark):
+    groups = simhash.simhash_duplicates(_docs(spark, [_text(1, 400), _text(2, 400), None]))
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") >= 3 and "Broadcast" not in plan
+
+
 def test_near_copies_are_one_group(spark):
     long = _text(1, 4000)
     docs = _docs(spark, [long, long.replace("sun", "sun", 1) + " end", _text(2, 4000), None, " \n"])

@@ -109,12 +109,13 @@ def simhash_duplicates(
     prints = written(with_fingerprint(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), words=words).select("id", "fingerprint"), "fingerprints")
     distinct = written(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "fingerprints")
     parts = connected_components(near_fingerprints(distinct, max_distance))
-    member = distinct.join(parts, distinct["fingerprint"] == parts["node"], "left").select(
+    # All these tables grow with the texts, so none is broadcast.
+    member = distinct.join(parts.hint("merge"), distinct["fingerprint"] == parts["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = member.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = member.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
