@@ -1,9 +1,14 @@
 """Physical plans: date bounds reach the scans, columns are pruned, and no plan
 uses a Python UDF, a cartesian product or a nested-loop join."""
 
+import glob
+import re
+
 import pytest
 
 from tillsight import jobs
+from tillsight.operators import products
+from tillsight.plans import documents
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -42,3 +47,22 @@ def test_facts_are_scanned_once(spark, small, name, fact):
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert len([line for line in final.splitlines() if "FileScan" in line and f"/{fact}.parquet" in line]) == 1
+
+
+def test_stores_and_all_are_summed_in_one_shuffle(spark):
+    targets = spark.sql("SELECT 'all' AS store, DATE'2024-01-01' AS range_start, DATE'2024-02-03' AS range_end")
+    sold = spark.sql(
+        "SELECT 20240100 + int(id) AS date_id, concat('S', id % 2) AS unified_team_sk, 'cone' AS product, 'ice' AS category, "
+        "CAST(id AS decimal(10,2)) AS cantidad, CAST(id AS decimal(10,2)) AS total_price_subtotal_usd FROM range(1, 9)"
+    )
+    mix = products.product_mix_for(sold, targets)
+    # Once for the products and once for their total row.
+    assert len(re.findall(r"Exchange hashpartitioning\(store#[^)]* grain#\d+, start#", _plan(mix))) == 2
+    assert {(r.product, r.units) for r in mix.collect()} == {("cone", 36), (products.TOTAL_PRODUCT, 36)}
+
+
+def test_documents_are_stored_compressed(spark, scratch):
+    rows = [("daily", '{"store":"all"}'), ("hours", '{"store":"S1"}')]
+    documents.write_documents(spark.createDataFrame(rows, "endpoint string, document string"), f"{scratch}/docs", "endpoint")
+    assert len(glob.glob(f"{scratch}/docs/endpoint=*/*.txt.gz")) == 2
+    assert sorted(tuple(r) for r in spark.read.schema("value string, endpoint string").text(f"{scratch}/docs").select("endpoint", "value").collect()) == rows
