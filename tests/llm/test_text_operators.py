@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, letters, packing, quality, quotations, segments, shared, simhash, token_store, toxicity
+from tillsight.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, letters, packing, quality, quotations, segments, shared, simhash, token_store, toxicity, words
 
 WORDS = "sun moon river stone bread cloud paper green seven winter garden silver".split()
 ODD = [None, "", " \t\n", "a", "don't  stop\n\n now!!", "Ünïcode — “quotes” … 漢字 🙂", "x" * 300, "a b   c", "<|endoftext|> hi", "1234 5,6\r\n\r\n\tend "]
@@ -176,6 +176,30 @@ def test_quality_keeps_usual_texts(spark):
     assert quality.with_quality(docs, nothing).where("kept").count() == 301
 
 
+def test_quality_knows_which_words_follow_each_other(spark, monkeypatch):
+    # Made-up words that letters can't tell apart by what stands before or after them.
+    cycle = ["aba", "aca", "ada", "afa", "aga", "aha", "aja"]
+    texts = [" ".join((cycle * 9)[i % 7 : i % 7 + 40]) for i in range(70)] + [" ".join((cycle * 9)[i : i + 40][::-1]) for i in range(7)] + ["", None]
+    docs, trusted = _docs(spark, texts), spark.range(70).withColumnRenamed("id", "doc_id")
+    found = []
+    for frequent in (words.FREQUENT, 3, 0):  # pairs looked up in place, in part, or all by the join
+        monkeypatch.setattr(words, "FREQUENT", frequent)
+        model = quality.fit(docs, trusted)
+        found.append({r.doc_id: (r.perplexity, r.kept) for r in quality.with_quality(docs, model).collect()})
+    assert all(found[0][i][1] == (i < 70) for i in range(79))
+    for other in found[1:]:
+        assert all(np.isclose(other[i][0], found[0][i][0], rtol=1e-4) for i in range(77))
+
+
+def test_chances_of_the_next_word_add_up(spark):
+    docs = _docs(spark, [_text(i) + f" once{i}" for i in range(60)])
+    model, _ = words.fit(docs.select("text", "lang"), ["en"])
+    assert len(model.words[0]) == len(WORDS)  # words seen once share a number
+    for before in range(len(WORDS) + 1):
+        pairs = before << 16 | np.arange(len(WORDS) + 1)
+        assert np.isclose(np.exp(model.logs(np.zeros(len(pairs), np.int64), pairs)).sum(), 1, atol=1e-4)
+
+
 def test_languages_from_text_and_host(spark):
     german = "und der die das ist nicht eine schön für über auch werden".split()
     rows = [(i, " ".join(random.Random(i).choices(german if i % 2 else WORDS, k=30)), "de" if i % 2 else "en") for i in range(200)]

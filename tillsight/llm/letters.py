@@ -96,16 +96,16 @@ def count(texts: DataFrame, text: Column, group: Column, fold_case: bool) -> Dat
     return rows.where("group is not null").mapInArrow(run, "group string, gram int, n long").groupBy("group", "gram").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney takes off counts of 0, 1, 2 and more."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+def discounts(often: Sequence[int]) -> np.ndarray:
+    """What modified Kneser-Ney takes off counts of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = (max(1, int(n)) for n in often)
     y = n1 / (n1 + 2 * n2)
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
 
 
-def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+def interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Discounted shares of the last axis, with the mass taken off spread by ``lower``."""
-    off = _discounts(counts)[np.minimum(counts, 3).astype(np.int64)]
+    off = discounts([(counts == k).sum() for k in (1, 2, 3, 4)])[np.minimum(counts, 3).astype(np.int64)]
     total = counts.sum(axis=-1, keepdims=True)
     share = np.where(total > 0, (counts - off + off.sum(axis=-1, keepdims=True) * lower) / np.maximum(total, 1), lower)
     return share
@@ -119,9 +119,9 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray, fold_case: bool) -> np.nda
     three = three.reshape(size, size, size)
     two = (three > 0).sum(axis=0)
     one = (two > 0).sum(axis=0)
-    first = _interpolated(one, np.full(size, 1 / size))
-    second = _interpolated(two, first[None, :])
-    return np.log(_interpolated(three, second[None, :, :])).astype(np.float32).reshape(-1)
+    first = interpolated(one, np.full(size, 1 / size))
+    second = interpolated(two, first[None, :])
+    return np.log(interpolated(three, second[None, :, :])).astype(np.float32).reshape(-1)
 
 
 def collected(counts: DataFrame, names: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
