@@ -43,7 +43,8 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that read like those labelled as good quality."""
     model = quality.fit(docs, read(spark, root, "labels").where("quality = 1"))
-    return quality.with_quality(_placed(docs).select("doc", "text", "lang"), model).where("kept").select("doc.*")
+    placed = _placed(docs)
+    return _without(placed, quality.with_quality(placed.select("doc_id", "text", "lang"), model).where("not kept"), "quality-rejects")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -44,6 +44,14 @@ def test_a_decision_holds_for_one_row(spark, tables):
     assert _left(pipeline.known_language, spark, docs, root) == sorted(good, key=str)
 
 
+def test_quality_drops_words_in_unusual_order(spark, tables):
+    # Made-up words that letters can't tell apart by what stands before or after them.
+    cycle = ["aba", "aca", "ada", "afa", "aga", "aha", "aja"] * 9
+    good = [(i, " ".join(cycle[i % 7 : i % 7 + 40])) for i in range(100)]
+    docs, root = tables(good + [(100 + i, " ".join(cycle[i : i + 40][::-1])) for i in range(7)])
+    assert _left(pipeline.good_quality, spark, docs, root) == sorted(good, key=str)
+
+
 def test_one_of_each_group_of_copies_stays(spark, tables):
     first, near = _text(1, 300), _text(1, 300) + " sun"
     docs, root = tables([(1, first), (1, first), (2, first + " "), (None, first), (3, near), (4, _text(2, 300)), (4, _text(3, 300)), (5, None), (6, "")])
