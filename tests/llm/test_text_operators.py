@@ -117,6 +117,24 @@ def test_closing_white_space_does_not_depend_on_the_next_text(tokenizers):
     assert found.to_pylist() == ["ab  ", "cd"] and first.tolist() == [0, 1, 2]
 
 
+def test_encoding_a_large_block_takes_little_memory(tokenizers):
+    import tracemalloc
+
+    definition = token_store.tokenizer_definition(tokenizers)
+    text = " ".join(f"word{i % 1000}" for i in range(10_000))
+    texts = pa.array([text] * 200)
+    one = segments.Encoded(texts.slice(0, 1), definition)
+    tracemalloc.start()
+    try:
+        encoded = segments.Encoded(texts, definition)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert encoded.counts.tolist() == one.counts.tolist() * 200
+    assert encoded.of(199, 200).tolist() == one.of(0, 1).tolist()
+    assert peak < 3 * 200 * len(text)
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(0).integers(0, 1 << 63, 5000, dtype=np.uint64))
     hashed = token_store.PerfectHash.of(keys)

@@ -13,11 +13,15 @@ work.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from tillsight.llm.shared import text_bytes
+from tillsight.llm.shared import slices, text_bytes
+
+#: Text bytes cut into segments at once: each takes some ten bytes meanwhile.
+CUT_BYTES = 2 << 20
 
 #: A space is cut off before these next bytes: visible ASCII, and first bytes
 #: of characters in blocks that hold no white space.
@@ -53,7 +57,7 @@ def segment(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[starts] = True
     at = np.flatnonzero(cut)
     if not len(data):
-        return pa.array([], pa.string()), np.zeros(len(texts) + 1, np.int64)
+        return pa.array([], pa.large_string()), np.zeros(len(texts) + 1, np.int64)
     found = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data))
     return found, np.searchsorted(at, starts)
 
@@ -82,23 +86,38 @@ def ragged(values: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> np.ndar
 
 
 class Encoded:
-    """Token ids of a batch of texts by the tokenizers library, each distinct segment encoded once."""
+    """Token ids of a batch of texts by the tokenizers library, each distinct segment encoded once.
+
+    Texts are cut in small parts, of which only the numbers of their segments
+    stay, so memory doesn't follow the many arrays that cutting takes.
+    """
 
     def __init__(self, texts: pa.Array, definition: str):
-        found, self.first = segment(texts)
-        coded = found.dictionary_encode()
-        self.codes = coded.indices.to_numpy()
+        coded, firsts, done = [], [np.zeros(1, np.int64)], 0
+        for part in slices(pa.record_batch([texts], ["text"]), "text", CUT_BYTES):
+            found, first = segment(part.column("text"))
+            coded.append(found.dictionary_encode())
+            firsts.append(first[1:] + done)
+            done += len(found)
+        whole = pa.chunked_array(coded, pa.dictionary(pa.int32(), pa.large_string())).unify_dictionaries()
+        self.first = np.concatenate(firsts)
+        self.codes = np.concatenate([np.zeros(0, np.int32), *(c.indices.to_numpy() for c in whole.chunks)])
+        words = whole.chunk(0).dictionary if whole.num_chunks else pa.array([], pa.large_string())
+        del coded, whole
         tokenizer = _tokenizer(definition)
-        words, ids, sizes = coded.dictionary, [], []
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(words), 5000):
-            for one in tokenizer.encode_batch_fast(words.slice(at, 5000).to_pylist(), add_special_tokens=False):
-                own = one.ids
-                ids += own
-                sizes.append(len(own))
-        self.ids = np.array(ids, np.uint32)
-        self.starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int64)
-        upto = np.concatenate([[0], np.cumsum((self.starts[1:] - self.starts[:-1])[self.codes])])
-        self.counts = np.diff(upto[self.first]).astype(np.int64)
+            own = [one.ids for one in tokenizer.encode_batch_fast(words.slice(at, 5000).to_pylist(), add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, own), np.int64, len(own)))
+            ids.append(np.fromiter(chain.from_iterable(own), np.uint32, int(sizes[-1].sum())))
+        self.ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        self.starts = np.concatenate([[0], np.cumsum(sizes)])
+        self.counts = np.zeros(len(texts), np.int64)
+        some = np.flatnonzero(np.diff(self.first))
+        for at in range(0, len(some), 1000):
+            rows = some[at : at + 1000]
+            a, b = self.first[rows[0]], self.first[rows[-1] + 1]
+            self.counts[rows] = np.add.reduceat(sizes[self.codes[a:b]], self.first[rows] - a)
 
     def of(self, a: int, b: int) -> np.ndarray:
         """The ids of texts ``a`` to ``b - 1`` in a row."""

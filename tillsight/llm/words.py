@@ -114,8 +114,12 @@ class PairModel:
 
 
 def _summed(keys: Sequence[np.ndarray], n: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(at, weights=np.concatenate(n), minlength=len(found)).astype(np.int64)
+    """Different keys in ascending order, and the sum of ``n`` over each."""
+    found = np.concatenate(keys)
+    order = np.argsort(found)
+    found = found[order]
+    begins = np.flatnonzero(np.concatenate([np.ones(min(1, len(found)), bool), found[1:] != found[:-1]]))
+    return found[begins], np.add.reduceat(np.concatenate(n)[order], begins, dtype=np.int64)
 
 
 def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
